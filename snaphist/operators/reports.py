@@ -88,14 +88,14 @@ def dynamics_rollup(history: DataFrame, dim: DataFrame) -> DataFrame:
     joined = star_join(history, dim).select("mark", "model", "year_of_manufacture", "month", "price_rub")
     sets = [["mark", "month"], ["mark", "model", "month"], ["year_of_manufacture", "month"], ["month"]]
     agg = joined.groupingSets(sets, "mark", "model", "year_of_manufacture", "month").agg(
-        *_measures(True), F.grouping_id("mark", "model", "year_of_manufacture").alias("_gid")
+        *_measures(True), F.grouping_id().alias("_gid")
     )
-    # grouping_id bits, most significant first: mark, model, year (1 = not grouped).
+    # grouping_id bits, most significant first: mark, model, year, month (1 = not grouped).
     level = (
-        F.when(F.col("_gid") == 0b011, F.lit("mark"))
-        .when(F.col("_gid") == 0b001, F.lit("model"))
-        .when(F.col("_gid") == 0b110, F.lit("year"))
-        .when(F.col("_gid") == 0b111, F.lit("all"))
+        F.when(F.col("_gid") == 0b0110, F.lit("mark"))
+        .when(F.col("_gid") == 0b0010, F.lit("model"))
+        .when(F.col("_gid") == 0b1100, F.lit("year"))
+        .when(F.col("_gid") == 0b1110, F.lit("all"))
     )
     return _with_range(agg).select(
         level.alias("level"), "mark", "model", "year_of_manufacture", "month", "versions", *DYNAMICS
