@@ -9,28 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from snaphist.operators import reports as Q
 from snaphist.plans.context import Inputs
 
+# Exact mean of price_rub rounded half up to 16 decimals, in DuckDB: the sum is taken as
+# an integer count of 1e-12 units, the quotient is rounded in integers and the decimal
+# point is put back as text, so no step passes through a binary float.
+EXACT_AVG_SQL = (
+    "CAST(CAST(((sum(CAST(f.price_rub * 1000000000000 AS HUGEINT)) * 20000 + count(*)) // (2 * count(*)))"
+    " // 10000000000000000 AS VARCHAR) || '.' || lpad(CAST(((sum(CAST(f.price_rub * 1000000000000 AS HUGEINT))"
+    " * 20000 + count(*)) // (2 * count(*))) % 10000000000000000 AS VARCHAR), 16, '0') AS DECIMAL(34,16))"
+)
+
 # The monthly price dynamics report per car, as DuckDB SQL over the same tables: a
 # reference to compare the Spark plan with. The average is rounded half up to 16
 # decimals from the exact sum, as decimal(34,16) requires.
 MONTHLY_PRICE_DYNAMICS_SQL = """
 SELECT f.car_sk, d.mark, d.model, d.year_of_manufacture,
        date_trunc('month', f.effective_from)::TIMESTAMP AS month,
-       CAST(round(sum(f.price_rub)::DECIMAL(38,12) / count(*), 16) AS DECIMAL(34,16)) AS avg_price,
+       {avg} AS avg_price,
        min(f.price_rub) AS min_price, max(f.price_rub) AS max_price,
        max(f.price_rub) - min(f.price_rub) AS price_range
 FROM price_history f JOIN car_dim d ON d.car_sk = f.car_sk
 GROUP BY f.car_sk, d.mark, d.model, d.year_of_manufacture, date_trunc('month', f.effective_from)
-"""
+""".replace("{avg}", EXACT_AVG_SQL)
 
 # Per-level dynamics as DuckDB SQL; {keys} is the level's grouping columns.
 DYNAMICS_BY_LEVEL_SQL = """
 SELECT {keys}, date_trunc('month', f.effective_from)::TIMESTAMP AS month, count(*) AS versions,
-       CAST(round(sum(f.price_rub)::DECIMAL(38,12) / count(*), 16) AS DECIMAL(34,16)) AS avg_price,
+       {avg} AS avg_price,
        min(f.price_rub) AS min_price, max(f.price_rub) AS max_price,
        max(f.price_rub) - min(f.price_rub) AS price_range
 FROM price_history f JOIN car_dim d ON d.car_sk = f.car_sk
 GROUP BY {keys}, date_trunc('month', f.effective_from)
-"""
+""".replace("{avg}", EXACT_AVG_SQL)
 
 STAR_JOIN_SQL = """
 SELECT f.sk, f.car_sk, d.mark, d.model, d.engine_volume, d.year_of_manufacture, f.price_rub,
