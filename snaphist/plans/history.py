@@ -33,10 +33,11 @@ class Loads:
     batches: DataFrame  # seq, car_sk, tracked values, attributes, load_ts
 
 
-def accepted_loads(inp: Inputs) -> Loads:
-    """Accepted snapshots in name order, loaded at their collection time."""
+def accepted_loads(inp: Inputs, skip: set[str] | None = None) -> Loads:
+    """Accepted snapshots in name order, loaded at their collection time; files named in
+    ``skip`` (for example stale ones) are left out."""
     spark = inp.spark
-    acc = inp.accepted_files().select("source_filename", "collected_at").collect()
+    acc = [r for r in inp.accepted_files().select("source_filename", "collected_at").collect() if r[0] not in (skip or set())]
     acc = sorted(acc, key=lambda r: r["source_filename"])
     table = spark.createDataFrame(
         [(i + 1, r["source_filename"], r["collected_at"]) for i, r in enumerate(acc)], LOADS_SCHEMA
