@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaphist.operators.common import any_differs, broadcast_if_small
+from snaphist.operators.common import BROADCAST_MAX_ROWS, any_differs, broadcast_if_small
 from snaphist.schemas import DIM_COLUMNS, HISTORY_COLUMNS, TRACKED, TS
 
 # ---------------------------------------------------------------- surrogate keys
@@ -32,6 +32,7 @@ def assign_surrogate_keys(
     base: int | Column,
     buckets: int = 64,
     key: str = "sk",
+    max_orders: int | None = None,
 ) -> DataFrame:
     """Give every row a unique key above ``base`` that increases with ``order_col``.
 
@@ -39,14 +40,19 @@ def assign_surrogate_keys(
     of each (order value, bucket) pair gives that pair an offset (a running sum over a
     table of at most ``distinct orders x buckets`` rows), and rows are numbered within
     their pair. No step numbers all rows in one task, and a hot order value is still
-    split ``buckets`` ways.
+    split ``buckets`` ways. When the caller knows how many order values there are
+    (``max_orders``), the offset table's size is bounded without counting it.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(buckets)).cast("int")
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy(order_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy(order_col, "_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(order_col, "_bucket", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
-    numbered = tagged.join(broadcast_if_small(offsets), [order_col, "_bucket"])
+    if max_orders is not None and max_orders * buckets <= BROADCAST_MAX_ROWS:
+        small = F.broadcast(offsets)
+    else:
+        small = broadcast_if_small(offsets)
+    numbered = tagged.join(small, [order_col, "_bucket"])
     within = Window.partitionBy(order_col, "_bucket").orderBy(*tiebreak)
     base_col = base if isinstance(base, Column) else F.lit(base)
     return numbered.withColumn(key, base_col + F.col("_offset") + F.row_number().over(within).cast("long")).drop(
@@ -145,24 +151,29 @@ def opened_rows(compared: DataFrame, load_ts, source_filename: str, base_sk: int
         t.alias("load_ts"),
         F.lit(1).alias("_load"),
     )
-    keyed = assign_surrogate_keys(rows, "_load", ["car_sk"], base_sk, buckets)
+    keyed = assign_surrogate_keys(rows, "_load", ["car_sk"], base_sk, buckets, max_orders=1)
     return keyed.select(*HISTORY_COLUMNS)
 
 
 def merge_snapshot(
-    history: DataFrame, batch: DataFrame, load_ts, source_filename: str, base_sk: int, buckets: int = 64
+    open_versions_: DataFrame, batch: DataFrame, load_ts, source_filename: str, base_sk: int, buckets: int = 64
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge one full snapshot into the history; returns (next history, per-car kinds).
+    """Merge one full snapshot into the open versions.
 
-    Closed rows pass through untouched; only open versions meet the batch, in one
-    shuffle of each side on ``car_sk``.
+    Returns (changed versions, per-car kinds): the versions this load closes plus the
+    complete next set of open versions. Closed history is never read or rewritten; only
+    open versions meet the batch, in one shuffle of each side on ``car_sk``.
     """
-    compared = compare_with_open(history, batch)
-    closed_before = history.where(F.col("effective_to").isNotNull()).select(*HISTORY_COLUMNS)
+    compared = compare_with_open(open_versions_, batch)
     kept = compared.where(F.col("kind") == "unchanged").select("o.*").select(*HISTORY_COLUMNS)
     closed_now = close_rows(compared, ("changed", "removed"), load_ts)
     opened = opened_rows(compared, load_ts, source_filename, base_sk, buckets)
-    return closed_before.unionByName(kept).unionByName(closed_now).unionByName(opened), compared
+    return closed_now.unionByName(kept).unionByName(opened), compared
+
+
+def next_history(history: DataFrame, changed: DataFrame) -> DataFrame:
+    """The whole history after a load: earlier closed versions plus the load's output."""
+    return history.where(F.col("effective_to").isNotNull()).select(*HISTORY_COLUMNS).unionByName(changed.select(*HISTORY_COLUMNS))
 
 
 # ---------------------------------------------------------------- many snapshots
@@ -225,9 +236,11 @@ def backfill(
 ) -> DataFrame:
     """Apply ``n_loads`` accepted full snapshots to the history in one job.
 
+    Returns the changed versions: every version closed by these loads plus the complete
+    next set of open versions (closed history is untouched; see ``next_history``).
     ``loads`` (one row per load: ``seq``, ``source_filename``, ``load_ts``) is small and
     broadcast. Equal to merging the snapshots one at a time with ``merge_snapshot``, but
-    the history is shuffled once, by car, instead of once per load.
+    the data is shuffled once, by car, instead of once per load.
     """
     runs = version_runs(history, batches, n_loads)
     # The aggregate groups by (car_sk, grp) on data already partitioned by car_sk, so it
@@ -236,7 +249,8 @@ def backfill(
     versions = runs.groupBy("car_sk", "grp").agg(
         F.min("seq").alias("start_seq"), F.max("seq").alias("end_seq"), first.alias("v")
     )
-    small = broadcast_if_small(loads.select("seq", "source_filename", "load_ts"))
+    # One row per accepted load: bounded by the number of snapshot files.
+    small = F.broadcast(loads.select("seq", "source_filename", "load_ts"))
     ends = small.select(F.col("seq").alias("_end_next"), F.col("load_ts").alias("_closed_at"))
     versions = versions.withColumn("_end_next", F.col("end_seq") + 1).join(ends, "_end_next", "left")
     effective_to = F.when(F.col("end_seq") < n_loads, F.col("_closed_at"))
@@ -268,13 +282,8 @@ def backfill(
             F.col("_opened_at").alias("load_ts"),
         )
     )
-    new = assign_surrogate_keys(new, "start_seq", ["car_sk"], base_sk, buckets).drop("start_seq")
-    closed_before = history.where(F.col("effective_to").isNotNull())
-    return (
-        closed_before.select(*HISTORY_COLUMNS)
-        .unionByName(kept.select(*HISTORY_COLUMNS))
-        .unionByName(new.select(*HISTORY_COLUMNS))
-    )
+    new = assign_surrogate_keys(new, "start_seq", ["car_sk"], base_sk, buckets, max_orders=n_loads).drop("start_seq")
+    return kept.select(*HISTORY_COLUMNS).unionByName(new.select(*HISTORY_COLUMNS))
 
 
 def load_events(runs: DataFrame) -> DataFrame:

@@ -75,13 +75,20 @@ class Inputs:
         src = self.snapshot_rows if rows is None else rows
         return R.convert(R.attach_rates(src, self.files, self.archive))
 
-    @cached_property
-    def validation(self) -> DataFrame:
-        """Per-file validation, computed once and kept as a small local table."""
-        v = validate_snapshots(self.priced(), self.files).collect()
+    def validate(self, names: list[str] | None = None) -> DataFrame:
+        """Per-file validation (of all files, or only of ``names``, whose filter reaches
+        the scan), computed once and kept as a small local table."""
         from snaphist.plans.schemas import VALIDATION_SCHEMA
 
+        rows = self.snapshot_rows
+        if names is not None:
+            rows = rows.where(F.col("source_filename").isin(list(names)))
+        v = validate_snapshots(self.priced(rows), self.files).collect()
         return self.spark.createDataFrame(v, VALIDATION_SCHEMA)
 
+    @cached_property
+    def validation(self) -> DataFrame:
+        return self.validate()
+
     def accepted_files(self) -> DataFrame:
         return self.validation.where("accepted").join(self.files, ["source_filename", "rate_date"])

@@ -60,13 +60,13 @@ def accepted_loads(inp: Inputs, skip: set[str] | None = None) -> Loads:
     return Loads(table, len(acc), batches)
 
 
-def backfill_tables(inp: Inputs, dim: DataFrame, hist: DataFrame, loads: Loads | None = None) -> tuple[DataFrame, DataFrame]:
-    """(next dimension, next history) after applying every accepted snapshot."""
+def backfill_tables(inp: Inputs, dim: DataFrame, open_: DataFrame, max_sk: int, loads: Loads | None = None) -> tuple[DataFrame, DataFrame]:
+    """(cars to add to the dimension, changed versions) after applying every accepted
+    snapshot to the open versions ``open_``; new keys start above ``max_sk``."""
     loads = loads or accepted_loads(inp)
-    base = H.max_key(hist)
-    new_hist = H.backfill(hist, loads.batches, loads.table, loads.n, base, key_buckets(inp.spark))
+    changed = H.backfill(open_, loads.batches, loads.table, loads.n, max_sk, key_buckets(inp.spark))
     first = H.first_seen_attributes(loads.batches, "seq", "load_ts")
-    return H.upsert_dimension(dim, first), new_hist
+    return H.new_dimension_rows(first, dim), changed
 
 
 def rejected_snapshots(inp: Inputs) -> DataFrame:
@@ -76,10 +76,10 @@ def rejected_snapshots(inp: Inputs) -> DataFrame:
 def run_backfill(inp: Inputs, warehouse: Warehouse) -> int:
     """Catch up a backlog of snapshots onto the warehouse as one new load, recording the
     rejected snapshots with their reasons in the load folder."""
-    dim, hist = warehouse.read()
-    new_dim, new_hist = backfill_tables(inp, dim, hist)
+    dim, _ = warehouse.read()
+    dim_added, changed = backfill_tables(inp, dim, warehouse.read_open(), warehouse.summary()["max_sk"])
     rejected = rejected_snapshots(inp)
-    return warehouse.commit(new_dim, new_hist, {"job": "backfill"}, {"rejected_snapshots": rejected})
+    return warehouse.commit(dim_added, changed, {"job": "backfill"}, {"rejected_snapshots": rejected})
 
 
 def _seeded_warehouse(spark: SparkSession, inp: Inputs, label: str, empty: bool = False) -> Warehouse:
@@ -147,8 +147,9 @@ def open_versions_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Open versions after the backfill that disagree with the last accepted snapshot."""
     inp = Inputs(spark, root)
     loads = accepted_loads(inp)
-    _, hist = backfill_tables(inp, inp.table("car_dim"), inp.table("price_history"), loads)
-    open_ = hist.where(F.col("effective_to").isNull()).select("car_sk", F.struct(*TRACKED).alias("o"))
+    hist = inp.table("price_history")
+    _, changed = backfill_tables(inp, inp.table("car_dim"), H.open_versions(hist), H.max_key(hist), loads)
+    open_ = changed.where(F.col("effective_to").isNull()).select("car_sk", F.struct(*TRACKED).alias("o"))
     last = loads.batches.where(F.col("seq") == loads.n).select("car_sk", F.struct(*TRACKED).alias("b"))
     j = open_.join(last, "car_sk", "full_outer")
     differs = F.lit(False)
@@ -179,7 +180,7 @@ def snapshot_batch(inp: Inputs, source_filename: str | None = None, newest_by_na
     if source_filename is None:
         order = F.col("source_filename").desc() if newest_by_name else F.col("source_filename")
         source_filename = files.orderBy(order).select("source_filename").first()[0]
-    row = inp.validation.where(F.col("source_filename") == source_filename).first()
+    row = inp.validate([source_filename]).first()
     if row is None:
         raise ValueError(f"no snapshot named {source_filename!r}")
     if require_valid and not row["accepted"]:
@@ -210,8 +211,8 @@ def scd2_merge(spark: SparkSession, root: str, source_filename: str | None = Non
     inp = Inputs(spark, root)
     batch = snapshot_batch(inp, source_filename)
     hist = inp.table("price_history")
-    merged, _ = H.merge_snapshot(hist, batch.rows, batch.load_ts, batch.source_filename, H.max_key(hist), key_buckets(spark))
-    return merged
+    changed, _ = H.merge_snapshot(H.open_versions(hist), batch.rows, batch.load_ts, batch.source_filename, H.max_key(hist), key_buckets(spark))
+    return H.next_history(hist, changed)
 
 
 def changed_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -308,33 +309,37 @@ def stale_guard_name(hist: DataFrame) -> str | None:
 def load_snapshot(inp: Inputs, warehouse: Warehouse, source_filename: str) -> dict:
     """Load one full snapshot onto the warehouse as one all-or-nothing load.
 
-    Order: stale guard, validation (nulls, prices, repeated ids, missing rates), then
-    dimension insert and merge, written as one new load. Returns the counts of new,
-    changed, unchanged and removed cars. Reloading the same file changes nothing.
+    Order: stale guard, validation of this file (nulls, prices, repeated ids, missing
+    rates), then dimension insert and merge, written as one new load. Returns the counts
+    of new, changed, unchanged and removed cars. Reloading the same file changes
+    nothing and writes nothing.
     """
-    dim, hist = warehouse.read()
-    guard = stale_guard_name(hist)
+    summary = warehouse.summary()
+    guard = summary["guard"]
     if guard is not None and source_filename < guard:
         raise LoadRejected(f"stale snapshot {source_filename!r}: history already holds {guard!r}")
-    vrow = inp.validation.where(F.col("source_filename") == source_filename).first()
+    vrow = inp.validate([source_filename]).first()
     if vrow is None:
         raise LoadRejected(f"no snapshot named {source_filename!r}")
     if not vrow["accepted"]:
         raise LoadRejected(f"invalid snapshot {source_filename!r}: {vrow.asDict()}")
-    batch = snapshot_batch(inp, source_filename)
-    merged, compared = H.merge_snapshot(
-        hist, batch.rows, batch.load_ts, batch.source_filename, H.max_key(hist), key_buckets(inp.spark)
+    batch = snapshot_batch(inp, source_filename, require_valid=False)
+    dim, _ = warehouse.read()
+    open_ = warehouse.read_open()
+    changed, compared = H.merge_snapshot(
+        open_, batch.rows, batch.load_ts, batch.source_filename, summary["max_sk"], key_buckets(inp.spark)
     )
     first = H.first_seen_attributes(
         batch.rows.withColumn("load_ts", F.lit(batch.load_ts).cast("timestamp_ntz")).withColumn("seq", F.lit(1)),
         "seq",
         "load_ts",
     )
-    new_dim = H.upsert_dimension(dim, first)
     counts = {r["kind"]: r["count"] for r in compared.groupBy("kind").count().collect()}
     if counts.get("new", 0) + counts.get("changed", 0) + counts.get("removed", 0) == 0:
         return {"source_filename": source_filename, "counts": counts, "load_no": None}
-    load_no = warehouse.commit(new_dim, merged, {"job": "load", "source_filename": source_filename, "counts": counts})
+    load_no = warehouse.commit(
+        H.new_dimension_rows(first, dim), changed, {"job": "load", "source_filename": source_filename, "counts": counts}
+    )
     return {"source_filename": source_filename, "counts": counts, "load_no": load_no}
 
 

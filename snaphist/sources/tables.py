@@ -18,3 +18,4 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     what they use.
     """
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+
