@@ -15,6 +15,7 @@ from snaphist.functions.dates import business_date, document_date
 from snaphist.functions.numbers import comma_decimal, is_comma_number, lenient_money
 from snaphist.operators.common import broadcast_if_small, fail_when
 from snaphist.schemas import RATE
+from snaphist.sources.tables import spread
 
 # Fixed read schema of a document. Every leaf is text so that codes keep leading zeros
 # and bad numbers can be reported instead of silently becoming null.
@@ -34,9 +35,10 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
 
     Adds ``well_formed`` (parses, root is ValCurs), ``date_text``, ``doc_date`` and
     ``entries`` (the direct ``Valute`` children; empty when none or malformed). Nested
-    ``Valute`` elements deeper in the tree are not entries.
+    ``Valute`` elements deeper in the tree are not entries. Parsing is the costly step,
+    so the documents are spread over all cores first.
     """
-    parsed = docs.withColumn("_doc", F.from_xml(F.col(body), DOCUMENT_SCHEMA, _XML_OPTIONS))
+    parsed = spread(docs).withColumn("_doc", F.from_xml(F.col(body), DOCUMENT_SCHEMA, _XML_OPTIONS))
     well_formed = (
         F.col("_doc").isNotNull()
         & F.col("_doc._corrupt_record").isNull()
@@ -185,12 +187,14 @@ def choose_rate_dates(files: DataFrame, archive: DataFrame, max_age_days: int |
     return chosen.select("source_filename", "wanted_date", rate_date.alias("rate_date"), age.cast("int").alias("age_days"))
 
 
-def attach_rates(rows: DataFrame, file_rates: DataFrame, archive: DataFrame) -> DataFrame:
+def attach_rates(rows: DataFrame, file_rates: DataFrame, archive: DataFrame, checked: bool = False) -> DataFrame:
     """Attach ``rate_date`` and ``ex_rate`` to every snapshot row; rows whose currency has
     no rate keep a null rate. Both small sides are broadcast, so the big side is never
-    shuffled."""
-    fr = broadcast_if_small(file_rates.select("source_filename", "rate_date"))
-    rates = broadcast_if_small(archive.select("rate_date", "currency", "ex_rate"))
+    shuffled. With ``checked`` the caller has already bounded (and hinted) both sides."""
+    fr = file_rates.select("source_filename", "rate_date")
+    rates = archive.select("rate_date", "currency", "ex_rate")
+    if not checked:
+        fr, rates = broadcast_if_small(fr), broadcast_if_small(rates)
     return rows.join(fr, "source_filename", "left").join(rates, ["rate_date", "currency"], "left")
 
 

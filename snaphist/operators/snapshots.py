@@ -16,7 +16,8 @@ REQUIRED = ("id", "mark", "model", "engine_volume", "year_of_manufacture", "curr
 def validate_snapshots(priced: DataFrame, file_rates: DataFrame) -> DataFrame:
     """One row per file with the counts that decide whether it may be loaded.
 
-    ``priced`` carries ``price_value`` and ``ex_rate`` (see ``rates.convert``). A file is
+    ``priced`` carries ``price_value`` and ``ex_rate`` (see ``rates.convert``);
+    ``file_rates`` (one row per file) should come with a broadcast hint. A file is
     accepted when no row misses a required value, every price parses, no id repeats and
     every currency has a rate on the file's rate date.
 
@@ -40,7 +41,7 @@ def validate_snapshots(priced: DataFrame, file_rates: DataFrame) -> DataFrame:
         F.count_if(F.col("id").isNotNull() & (F.col("n") > 1)).alias("duplicate_ids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("missing")))).alias("missing_rate_codes"),
     )
-    out = per_file.join(broadcast_if_small(file_rates.select("source_filename", "rate_date")), "source_filename")
+    out = per_file.join(file_rates.select("source_filename", "rate_date"), "source_filename")
     accepted = (
         (F.col("null_fields") == 0)
         & (F.col("bad_prices") == 0)

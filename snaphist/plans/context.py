@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaphist.operators import rates as R
+from snaphist.operators.common import BROADCAST_MAX_ROWS, broadcast_if_small
 from snaphist.operators.snapshots import validate_snapshots
 from snaphist.sources.tables import read_table
 
@@ -68,12 +69,24 @@ class Inputs:
         files = R.snapshot_files(self.snapshot_rows)
         chosen = R.choose_rate_dates(files, self.archive, self.max_age_days)
         rows = files.join(chosen, "source_filename").select(*CATALOG_SCHEMA.fieldNames()).collect()
+        self.n_files = len(rows)
         return self.spark.createDataFrame(rows, CATALOG_SCHEMA)
 
+    @cached_property
+    def files_small(self) -> DataFrame:
+        """The file catalogue as a broadcast side: its size is known from the collect."""
+        files = self.files
+        return F.broadcast(files) if self.n_files <= BROADCAST_MAX_ROWS else files
+
+    @cached_property
+    def rates_small(self) -> DataFrame:
+        """The dated rates as a broadcast side, after a size check."""
+        return broadcast_if_small(self.archive.select("rate_date", "currency", "ex_rate"))
+
     def priced(self, rows: DataFrame | None = None) -> DataFrame:
         """Snapshot rows with ``rate_date``, ``ex_rate``, ``price_value`` and ``rub``."""
         src = self.snapshot_rows if rows is None else rows
-        return R.convert(R.attach_rates(src, self.files, self.archive))
+        return R.convert(R.attach_rates(src, self.files_small, self.rates_small, checked=True))
 
     def validate(self, names: list[str] | None = None) -> DataFrame:
         """Per-file validation (of all files, or only of ``names``, whose filter reaches
@@ -83,7 +96,7 @@ class Inputs:
         rows = self.snapshot_rows
         if names is not None:
             rows = rows.where(F.col("source_filename").isin(list(names)))
-        v = validate_snapshots(self.priced(rows), self.files).collect()
+        v = validate_snapshots(self.priced(rows), self.files_small).collect()
         return self.spark.createDataFrame(v, VALIDATION_SCHEMA)
 
     @cached_property

@@ -14,7 +14,7 @@ from snaphist.operators.common import broadcast_if_small
 from snaphist.operators.snapshots import rejection_reason
 from snaphist.plans.context import Inputs
 from snaphist.plans.schemas import LOADS_SCHEMA
-from snaphist.schemas import CAR_DIM, HISTORY_COLUMNS, PRICE_HISTORY, TRACKED
+from snaphist.schemas import DIM_COLUMNS, HISTORY_COLUMNS, TRACKED
 from snaphist.session import new_work_dir
 from snaphist.sinks.warehouse import Warehouse
 
@@ -31,6 +31,7 @@ class Loads:
     table: DataFrame  # seq, source_filename, load_ts
     n: int
     batches: DataFrame  # seq, car_sk, tracked values, attributes, load_ts
+    raw: DataFrame  # seq, unconverted rows of the accepted snapshots, load_ts
 
 
 def accepted_loads(inp: Inputs, skip: set[str] | None = None) -> Loads:
@@ -57,7 +58,8 @@ def accepted_loads(inp: Inputs, skip: set[str] | None = None) -> Loads:
         "year_of_manufacture",
         "load_ts",
     )
-    return Loads(table, len(acc), batches)
+    raw = inp.snapshot_rows.join(F.broadcast(table), "source_filename")
+    return Loads(table, len(acc), batches, raw)
 
 
 def backfill_tables(inp: Inputs, dim: DataFrame, open_: DataFrame, max_sk: int, loads: Loads | None = None) -> tuple[DataFrame, DataFrame]:
@@ -65,8 +67,16 @@ def backfill_tables(inp: Inputs, dim: DataFrame, open_: DataFrame, max_sk: int,
     snapshot to the open versions ``open_``; new keys start above ``max_sk``."""
     loads = loads or accepted_loads(inp)
     changed = H.backfill(open_, loads.batches, loads.table, loads.n, max_sk, key_buckets(inp.spark))
-    first = H.first_seen_attributes(loads.batches, "seq", "load_ts")
-    return H.new_dimension_rows(first, dim), changed
+    return new_cars(loads, dim), changed
+
+
+def new_cars(loads: Loads, dim: DataFrame) -> DataFrame:
+    """Dimension rows for the cars of the accepted snapshots that the dimension lacks.
+
+    Known cars are removed first (an anti join on the car key), so the first-seen
+    aggregate only handles rows of new cars; no prices are needed for it."""
+    unseen = loads.raw.join(dim.select(F.col("car_sk").alias("id")), "id", "left_anti")
+    return H.first_seen_attributes(unseen, "seq", "load_ts")
 
 
 def rejected_snapshots(inp: Inputs) -> DataFrame:
@@ -108,9 +118,8 @@ def history_rebuild(spark: SparkSession, root: str) -> DataFrame:
 def dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The dimension after inserting every unseen car of the accepted snapshots."""
     inp = Inputs(spark, root)
-    loads = accepted_loads(inp)
-    first = H.first_seen_attributes(loads.batches, "seq", "load_ts")
-    return H.upsert_dimension(inp.table("car_dim"), first)
+    dim = inp.table("car_dim")
+    return dim.select(*DIM_COLUMNS).unionByName(new_cars(accepted_loads(inp), dim).select(*DIM_COLUMNS))
 
 
 def _runs(inp: Inputs) -> tuple[Loads, DataFrame]:
