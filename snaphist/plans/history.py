@@ -211,8 +211,10 @@ def snapshot_batch(inp: Inputs, source_filename: str | None = None, newest_by_na
 
 
 def _first_batch(spark: SparkSession, root: str) -> tuple[Inputs, Batch]:
+    """The first snapshot as the merge would see it; the per-step views describe the
+    comparison even for a snapshot that validation would stop."""
     inp = Inputs(spark, root)
-    return inp, snapshot_batch(inp)
+    return inp, snapshot_batch(inp, require_valid=False)
 
 
 def scd2_merge(spark: SparkSession, root: str, source_filename: str | None = None) -> DataFrame:
