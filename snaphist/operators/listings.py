@@ -15,16 +15,19 @@ def delete_keys(table: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame
 
 
 def latest_updates(changes: DataFrame) -> DataFrame:
-    """Per car, the price of its update with the greatest ``change_id``."""
+    """Per car, the price of its update with the greatest ``change_id`` (taken as given,
+    even when that update carries no price)."""
     upd = changes.where(F.col("op") == "update").where(F.col("car_id").isNotNull())
-    return upd.groupBy(F.col("car_id").alias("id")).agg(F.max_by("price", "change_id").alias("_new_price"))
+    return upd.groupBy(F.col("car_id").alias("id")).agg(
+        F.max_by("price", "change_id").alias("_new_price"), F.lit(True).alias("_updated")
+    )
 
 
 def update_prices(table: DataFrame, updates: DataFrame) -> DataFrame:
     """Set new prices by key; updates of absent keys add nothing."""
     return (
         table.join(updates, "id", "left")
-        .withColumn("price", F.coalesce(F.col("_new_price"), F.col("price")))
+        .withColumn("price", F.when(F.col("_updated"), F.col("_new_price")).otherwise(F.col("price")))
         .select(*LISTING_COLUMNS)
     )
 
@@ -54,11 +57,12 @@ def apply_changes(table: DataFrame, changes: DataFrame, base_id: int, buckets: i
             F.when(F.col("op") == "update", F.col("price")),
             F.when(F.col("op") == "update", F.struct("change_date", "change_id")),
         ).alias("_new_price"),
+        F.count_if(F.col("op") == "update").alias("_updates"),
     )
     kept = (
         table.join(per_car, "id", "left")
         .where(F.coalesce(F.col("_deletes"), F.lit(0)) == 0)
-        .withColumn("price", F.coalesce(F.col("_new_price"), F.col("price")))
+        .withColumn("price", F.when(F.col("_updates") > 0, F.col("_new_price")).otherwise(F.col("price")))
         .select(*LISTING_COLUMNS)
     )
     inserts = ch.where(F.col("op") == "insert")

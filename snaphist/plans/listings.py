@@ -17,9 +17,9 @@ WHERE NOT EXISTS (SELECT 1 FROM listing_changes c WHERE c.op = 'delete' AND c.ca
 
 UPDATE_BY_KEY_SQL = """
 SELECT l.id, l.mark, l.model, l.engine_volume, l.year_of_manufacture, l.currency,
-       coalesce(u.price, l.price) AS price
+       CASE WHEN u.car_id IS NULL THEN l.price ELSE u.price END AS price
 FROM car_listings l
-LEFT JOIN (SELECT car_id, arg_max(price, change_id) AS price
+LEFT JOIN (SELECT car_id, arg_max_null(price, change_id) AS price
            FROM listing_changes WHERE op = 'update' GROUP BY car_id) u ON u.car_id = l.id
 """
 
