@@ -19,7 +19,7 @@ EXACT_AVG_SQL = (
 )
 
 # The monthly price dynamics report per car, as DuckDB SQL over the same tables: a
-# reference to compare the Spark plan with. The average is rounded half up to 16
+# statement of the result to check the Spark plan against. The average is rounded half up to 16
 # decimals from the exact sum, as decimal(34,16) requires.
 MONTHLY_PRICE_DYNAMICS_SQL = """
 SELECT f.car_sk, d.mark, d.model, d.year_of_manufacture,
