@@ -83,7 +83,8 @@ def history_violations(history: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def overlaps(history: DataFrame) -> DataFrame:
-    """One row per overlapping pair of versions of a car, ``sk`` = the earlier start."""
+    """One row per overlapping pair of versions of a car, ``sk`` = the earlier start;
+    ``rows`` counts the two versions of the pair."""
     far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
     v = history.select("car_sk", "sk", "effective_from", F.coalesce("effective_to", far).alias("end"))
     w = Window.partitionBy("car_sk").orderBy("effective_from", "sk").rowsBetween(Window.unboundedPreceding, -1)
@@ -99,5 +100,5 @@ def overlaps(history: DataFrame) -> DataFrame:
         F.lit("overlap").alias("kind"),
         F.col("car_sk").cast("string").alias("ref"),
         F.col("e.sk").alias("sk"),
-        F.lit(1).cast("long").alias("rows"),
+        F.lit(2).cast("long").alias("rows"),
     )

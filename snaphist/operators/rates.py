@@ -75,7 +75,7 @@ def validate_documents(parsed: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("reason", reason)
         .withColumn("good", F.col("reason").isNull())
-        .withColumn("n_entries", F.size(entries).cast("int"))
+        .withColumn("n_entries", F.when(F.col("reason") == "malformed", F.lit(0)).otherwise(F.size(entries)).cast("int"))
     )
 
 

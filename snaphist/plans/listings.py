@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from snaphist.operators import listings as L
 from snaphist.plans.context import Inputs
 from snaphist.plans.history import key_buckets
+from snaphist.schemas import CAR_LISTINGS
+from snaphist.session import new_work_dir
+from snaphist.sinks.tables import ReplaceableTable
 
 DELETE_BY_KEY_SQL = """
 SELECT * FROM car_listings l
@@ -37,11 +40,20 @@ def update_by_key(spark: SparkSession, root: str) -> DataFrame:
     return L.update_prices(inp.table("car_listings"), L.latest_updates(inp.table("listing_changes")))
 
 
+def apply_change_feed(table: ReplaceableTable, changes: DataFrame, buckets: int = 64) -> int:
+    """Apply a change feed to the operational table and replace its content with the new
+    state in one step; returns the new version."""
+    current = table.read()
+    return table.replace(L.apply_changes(current, changes, L.id_ceiling(current, changes), buckets))
+
+
 def apply_daily_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The table after applying the whole change feed day by day."""
+    """The operational table after applying the whole change feed day by day, written as
+    the table's new content and read back."""
     inp = Inputs(spark, root)
-    table, changes = inp.table("car_listings"), inp.table("listing_changes")
-    return L.apply_changes(table, changes, L.id_ceiling(table, changes), key_buckets(spark))
+    table = ReplaceableTable(spark, new_work_dir(spark, "listings"), CAR_LISTINGS, inp.table("car_listings"))
+    apply_change_feed(table, inp.table("listing_changes"), key_buckets(spark))
+    return table.read()
 
 
 def sample_exact(spark: SparkSession, root: str, n: int = 10, seed: int = 42) -> DataFrame:

@@ -88,9 +88,10 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def monthly_price_dynamics(spark: SparkSession, root: str) -> DataFrame:
-    """Average, minimum, maximum and range of rouble prices per car and month."""
+    """Average, minimum, maximum and range of rouble prices per car and month, ordered
+    by car, then month."""
     hist, dim = _tables(spark, root)
-    return Q.monthly_dynamics(hist, dim)
+    return Q.monthly_dynamics(hist, dim).orderBy("car_sk", "month")
 
 
 def price_dynamics_by_mark(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,7 @@ def test_violations(spark):
     got = history_violations(hist, dim).collect()
     kinds = Counter(r["kind"] for r in got)
     assert kinds["overlap"] == 4
+    assert all(r["rows"] == 2 for r in got if r["kind"] == "overlap")
     assert {(r["ref"], r["sk"]) for r in got if r["kind"] == "overlap"} == {("2", 3), ("2", 4), ("3", 6)}
     assert kinds["two_open"] == 1 and kinds["bad_interval"] == 1 and kinds["open_mismatch"] == 1
     assert {r["sk"] for r in got if r["kind"] == "orphan"} == {10}
