@@ -38,3 +38,16 @@ def fail_when(cond: Column, message: Column | str, value: Column) -> Column:
     """``value``, but the job fails with ``message`` on any row where ``cond`` holds."""
     msg = F.lit(message) if isinstance(message, str) else message
     return F.when(cond, F.raise_error(msg)).otherwise(value)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    For an intermediate result that several branches of one job read with different
+    column sets (so Spark cannot reuse one shuffle for all of them): it is computed
+    once, and a lost executor re-reads it instead of recomputing it.
+    """
+    from snaphist.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

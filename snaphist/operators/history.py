@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaphist.operators.common import BROADCAST_MAX_ROWS, any_differs, broadcast_if_small
+from snaphist.operators.common import BROADCAST_MAX_ROWS, any_differs, broadcast_if_small, materialize
 from snaphist.schemas import DIM_COLUMNS, HISTORY_COLUMNS, TRACKED, TS
 
 # ---------------------------------------------------------------- surrogate keys
@@ -164,7 +164,7 @@ def merge_snapshot(
     complete next set of open versions. Closed history is never read or rewritten; only
     open versions meet the batch, in one shuffle of each side on ``car_sk``.
     """
-    compared = compare_with_open(open_versions_, batch)
+    compared = materialize(compare_with_open(open_versions_, batch))
     kept = compared.where(F.col("kind") == "unchanged").select("o.*").select(*HISTORY_COLUMNS)
     closed_now = close_rows(compared, ("changed", "removed"), load_ts)
     opened = opened_rows(compared, load_ts, source_filename, base_sk, buckets)
@@ -249,6 +249,8 @@ def backfill(
     versions = runs.groupBy("car_sk", "grp").agg(
         F.min("seq").alias("start_seq"), F.max("seq").alias("end_seq"), first.alias("v")
     )
+    # Kept versions, new versions and the key offsets all read this table: compute it once.
+    versions = materialize(versions)
     # One row per accepted load: bounded by the number of snapshot files.
     small = F.broadcast(loads.select("seq", "source_filename", "load_ts"))
     ends = small.select(F.col("seq").alias("_end_next"), F.col("load_ts").alias("_closed_at"))

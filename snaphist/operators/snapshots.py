@@ -24,9 +24,12 @@ def validate_snapshots(priced: DataFrame, file_rates: DataFrame) -> DataFrame:
     Two aggregations with map-side combine: by (file, id) to find repeated ids, then by
     file. Missing codes travel as small sets (at most one per distinct subset of codes).
     """
-    any_null = F.lit(False)
-    for c in REQUIRED:
-        any_null = any_null | F.col(c).isNull()
+    if "missing_required" in priced.columns:
+        any_null = F.col("missing_required")
+    else:
+        any_null = F.lit(False)
+        for c in REQUIRED:
+            any_null = any_null | F.col(c).isNull()
     missing = F.when(F.col("currency").isNotNull() & F.col("ex_rate").isNull(), F.col("currency"))
     per_id = priced.groupBy("source_filename", "id").agg(
         F.count(F.lit(1)).alias("n"),

@@ -30,7 +30,7 @@ class Loads:
 
     table: DataFrame  # seq, source_filename, load_ts
     n: int
-    batches: DataFrame  # seq, car_sk, tracked values, attributes, load_ts
+    batches: DataFrame  # seq, car_sk, tracked values, load_ts
     raw: DataFrame  # seq, unconverted rows of the accepted snapshots, load_ts
 
 
@@ -43,7 +43,8 @@ def accepted_loads(inp: Inputs, skip: set[str] | None = None) -> Loads:
     table = spark.createDataFrame(
         [(i + 1, r["source_filename"], r["collected_at"]) for i, r in enumerate(acc)], LOADS_SCHEMA
     )
-    rows = inp.priced().join(broadcast_if_small(table), "source_filename")
+    # One row per accepted file: its size is known.
+    rows = inp.priced().join(F.broadcast(table), "source_filename")
     batches = rows.select(
         "seq",
         F.col("id").alias("car_sk"),
@@ -51,11 +52,6 @@ def accepted_loads(inp: Inputs, skip: set[str] | None = None) -> Loads:
         F.col("currency").alias("currency_code_foreign"),
         F.col("rub").alias("price_rub"),
         "ex_rate",
-        F.col("id"),
-        "mark",
-        "model",
-        "engine_volume",
-        "year_of_manufacture",
         "load_ts",
     )
     raw = inp.snapshot_rows.join(F.broadcast(table), "source_filename")
@@ -195,7 +191,8 @@ def snapshot_batch(inp: Inputs, source_filename: str | None = None, newest_by_na
     if require_valid and not row["accepted"]:
         raise ValueError(f"snapshot {source_filename!r} was rejected by validation")
     t = files.where(F.col("source_filename") == source_filename).select("collected_at").first()[0]
-    rows = inp.priced().where(F.col("source_filename") == source_filename).select(
+    one_file = inp.snapshot_rows.where(F.col("source_filename") == source_filename)
+    rows = inp.priced(one_file, ("mark", "model", "engine_volume", "year_of_manufacture")).select(
         F.col("id").alias("car_sk"),
         F.col("price_value").alias("price_foreign"),
         F.col("currency").alias("currency_code_foreign"),

@@ -72,7 +72,7 @@ def approx_distinct_cars_monthly(spark: SparkSession, root: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     acc = broadcast_if_small(inp.validation.where("accepted").select("source_filename"))
-    return A.price_quantiles(inp.priced().join(acc, "source_filename", "left_semi"))
+    return A.price_quantiles(inp.priced(extra=("mark", "collected_at")).join(acc, "source_filename", "left_semi"))
 
 
 def approx_hot_marks(spark: SparkSession, root: str) -> DataFrame:
