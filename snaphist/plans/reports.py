@@ -150,3 +150,18 @@ def history_as_of(spark: SparkSession, root: str, at: datetime = DEFAULT_AS_OF)
 def current_versions(spark: SparkSession, root: str) -> DataFrame:
     hist, dim = _tables(spark, root)
     return Q.current_versions(hist, dim)
+
+
+def backfilled_price_dynamics(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly report over the warehouse as it stands after catching up every
+    accepted snapshot: rate documents parsed and validated, snapshots validated and
+    converted, history and dimension grown in one pass, then reported. Nothing is
+    published; only a checkpoint of intermediate versions is written."""
+    from snaphist.operators.history import max_key, next_history, open_versions
+    from snaphist.plans.history import accepted_loads, backfill_tables
+
+    inp = Inputs(spark, root)
+    hist, dim = inp.table("price_history"), inp.table("car_dim")
+    dim_added, changed = backfill_tables(inp, dim, open_versions(hist), max_key(hist), accepted_loads(inp))
+    full_dim = dim.unionByName(dim_added.select(*dim.columns))
+    return Q.monthly_dynamics(next_history(hist, changed), full_dim).orderBy("car_sk", "month")

@@ -76,3 +76,23 @@ def test_nightly_load_of_newest_file(spark, small, replay):
     )["source_filename"]
     want = B.apply_snapshots(replay["hist"], {newest: files[newest]})
     assert Counter(B.version_key(v) for v in got) == Counter(B.version_key(v) for v in want)
+
+
+def test_backfilled_report_equals_report_over_replay(spark, small, replay):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from snaphist.plans.reports import backfilled_price_dynamics
+
+    versions = B.apply_snapshots(replay["hist"], replay["files"])
+    dim = B.dimension(replay["dim"], replay["files"])
+    groups = {}
+    for v in versions:
+        if v["car_sk"] in dim:
+            m = v["effective_from"].replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+            groups.setdefault((v["car_sk"], m), []).append(v["price_rub"])
+    want = {
+        k: ((sum(p) / len(p)).quantize(Decimal("1e-16"), rounding=ROUND_HALF_UP), min(p), max(p))
+        for k, p in groups.items()
+    }
+    got = {(r["car_sk"], r["month"]): (r["avg_price"], r["min_price"], r["max_price"]) for r in backfilled_price_dynamics(spark, small).collect()}
+    assert got == want
