@@ -24,7 +24,11 @@ def spark():
         app="snaphist-tests",
         master="local[4]",
         shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": ckpt, "spark.sql.autoBroadcastJoinThreshold": "10MB"},
+        extra={
+            "spark.checkpoint.dir": ckpt,
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="snaphist-catalog-"),
+            "spark.sql.autoBroadcastJoinThreshold": "10MB",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
