@@ -289,9 +289,10 @@ def backfill(
 
 
 def load_events(runs: DataFrame) -> DataFrame:
-    """Per accepted load and car: ``new``, ``changed``, ``unchanged`` or ``removed``."""
-    present = runs.where(F.col("seq") > 0).select("seq", "car_sk", "kind")
-    removed = runs.where(F.col("removed_at").isNotNull()).select(
-        F.col("removed_at").alias("seq"), "car_sk", F.lit("removed").alias("kind")
-    )
-    return present.unionByName(removed)
+    """Per accepted load and car: ``new``, ``changed``, ``unchanged`` or ``removed``.
+
+    Each row yields its own event and, when the car is missing from the next load, the
+    removal there; one pass over the window's output, no second branch."""
+    own = F.when(F.col("seq") > 0, F.struct(F.col("seq").alias("seq"), F.col("kind").alias("kind")))
+    gone = F.when(F.col("removed_at").isNotNull(), F.struct(F.col("removed_at").alias("seq"), F.lit("removed").alias("kind")))
+    return runs.select("car_sk", F.explode(F.array_compact(F.array(own, gone))).alias("e")).select("e.seq", "car_sk", "e.kind")

@@ -115,25 +115,36 @@ def snapshot_diff(rows: DataFrame, numbered: DataFrame) -> DataFrame:
         F.lead("seq").over(w).alias("next_seq"),
     )
     consecutive = F.col("prev_seq") == F.col("seq") - 1
-    added = per.where((F.col("seq") > 1) & (F.col("prev_seq").isNull() | ~consecutive)).select(
-        "seq", "id", F.lit("added").alias("change"), F.lit(None).cast("decimal(14,2)").alias("prev_price"), F.col("price_value").alias("price")
-    )
-    repriced = per.where(
-        consecutive
-        & (~F.col("price_value").eqNullSafe(F.col("prev_price")) | ~F.col("currency").eqNullSafe(F.col("prev_currency")))
-    ).select("seq", "id", F.lit("repriced").alias("change"), "prev_price", F.col("price_value").alias("price"))
-    removed = per.where(
-        (F.col("seq") < n) & (F.col("next_seq").isNull() | (F.col("next_seq") != F.col("seq") + 1))
-    ).select(
-        (F.col("seq") + 1).alias("seq"), "id", F.lit("removed").alias("change"), F.col("price_value").alias("prev_price"), F.lit(None).cast("decimal(14,2)").alias("price")
+    none = F.lit(None).cast("decimal(14,2)")
+
+    def event(cond, seq, change, prev_price, price):
+        return F.when(cond, F.struct(seq.alias("seq"), F.lit(change).alias("change"), prev_price.alias("prev_price"), price.alias("price")))
+
+    # Each (file, car) row yields up to two events in one pass: its own (added or
+    # repriced) and the removal at the next file when the car is missing there.
+    events = F.array_compact(
+        F.array(
+            event((F.col("seq") > 1) & (F.col("prev_seq").isNull() | ~consecutive), F.col("seq"), "added", none, F.col("price_value")),
+            event(
+                consecutive
+                & (~F.col("price_value").eqNullSafe(F.col("prev_price")) | ~F.col("currency").eqNullSafe(F.col("prev_currency"))),
+                F.col("seq"),
+                "repriced",
+                F.col("prev_price"),
+                F.col("price_value"),
+            ),
+            event(
+                (F.col("seq") < n) & (F.col("next_seq").isNull() | (F.col("next_seq") != F.col("seq") + 1)),
+                F.col("seq") + 1,
+                "removed",
+                F.col("price_value"),
+                none,
+            ),
+        )
     )
+    out = per.select("id", F.explode(events).alias("e")).select("e.seq", "id", "e.change", "e.prev_price", "e.price")
     names = seqs.select("seq", "source_filename")
-    return (
-        added.unionByName(repriced)
-        .unionByName(removed)
-        .join(names, "seq")
-        .select("source_filename", "id", "change", "prev_price", "price")
-    )
+    return out.join(names, "seq").select("source_filename", "id", "change", "prev_price", "price")
 
 
 def car_lifecycle(rows: DataFrame, numbered: DataFrame) -> DataFrame:
