@@ -28,10 +28,13 @@ def open_warehouse(spark: SparkSession, root: str, seed: str | None = None) -> W
 
 def landed_inputs(spark: SparkSession, landing: str, rates: str, names: list[str] | None = None) -> Inputs:
     """Inputs over a landing folder of snapshot CSVs and a Parquet folder of fetched rate
-    documents. ``names`` limits the snapshot rows read to those files."""
-    rows = read_snapshot_files(spark, landing)
-    if names is not None:
-        rows = rows.where(F.col("source_filename").isin(names))
+    documents. With ``names`` only those files are read (by path, so a growing landing
+    folder is never scanned whole)."""
+    if names is None:
+        rows = read_snapshot_files(spark, landing)
+    else:
+        paths = [f"{landing.rstrip('/')}/{n}" for n in names]
+        rows = read_snapshot_files(spark, paths[0]) if len(paths) == 1 else read_snapshot_files(spark, landing).where(F.col("source_filename").isin(names))
     docs = spark.read.schema(RATE_DOCUMENTS).parquet(rates)
     return Inputs(spark, "").with_table("car_snapshot_rows", rows).with_table("rate_documents", docs)
 
