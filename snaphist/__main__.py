@@ -5,6 +5,7 @@
   stream    LANDING RATES WAREHOUSE CHECKPOINT [--seed DIR] [--max-files N]
   export    SOURCE LANDING TIME                    export the operational table
   report    WAREHOUSE OUT [--seed DIR]             write the monthly report as Parquet
+  compact   WAREHOUSE [--seed DIR] [--files N]     rewrite all loads as one
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("warehouse")
     p.add_argument("out")
     p.add_argument("--seed")
+    p = sub.add_parser("compact")
+    p.add_argument("warehouse")
+    p.add_argument("--seed")
+    p.add_argument("--files", type=int)
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -55,6 +60,8 @@ def main(argv: list[str] | None = None) -> None:
         print(export_snapshot(spark, args.source, args.landing, datetime.fromisoformat(args.time)))
     elif args.job == "report":
         jobs.monthly_report(spark, args.warehouse, args.seed).write.mode("errorifexists").parquet(args.out)
+    elif args.job == "compact":
+        print(json.dumps({"load": jobs.open_warehouse(spark, args.warehouse, args.seed).compact(args.files)}))
 
 
 if __name__ == "__main__":

@@ -163,3 +163,17 @@ def test_one_pass_backfill_equals_repeated_merges(spark, seed):
 
 def test_empty_history_schema(spark):
     assert spark.createDataFrame([], CAR_DIM).count() == 0
+
+
+def test_compaction_keeps_content(spark, inputs, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for k in ("30", "31", "01"):
+        P.load_snapshot(inputs, wh, name(D[k]))
+    dim_before, hist_before = (df.collect() for df in wh.read())
+    wh.compact(files=2)
+    dim_after, hist_after = wh.read()
+    assert Counter(map(tuple, hist_after.collect())) == Counter(map(tuple, hist_before))
+    assert Counter(map(tuple, dim_after.collect())) == Counter(map(tuple, dim_before))
+    # Loads continue on top of the compacted one.
+    P.load_snapshot(inputs, wh, name(D["02"]))
+    assert shape(wh.read()[1].collect()) == expected()
