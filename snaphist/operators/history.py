@@ -93,11 +93,6 @@ def new_dimension_rows(first_seen: DataFrame, dim: DataFrame) -> DataFrame:
     return first_seen.join(dim.select("car_sk"), "car_sk", "left_anti")
 
 
-def upsert_dimension(dim: DataFrame, first_seen: DataFrame) -> DataFrame:
-    """Insert unseen cars; existing rows are never updated or deleted."""
-    return dim.select(*DIM_COLUMNS).unionByName(new_dimension_rows(first_seen, dim).select(*DIM_COLUMNS))
-
-
 # ---------------------------------------------------------------- one snapshot
 
 

@@ -197,7 +197,3 @@ def currency_exposure(priced: DataFrame, accepted_files: DataFrame) -> DataFrame
         )
     )
 
-
-def newest_file(files: DataFrame) -> DataFrame:
-    """The file with the greatest landing time; the smaller name wins a tie."""
-    return files.orderBy(F.col("landed_at").desc(), F.col("source_filename").asc()).limit(1)

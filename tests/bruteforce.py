@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import re
 import xml.etree.ElementTree as ET
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 MONEY = re.compile(r"^[0-9]+(\.[0-9]{0,2})?$")
@@ -176,5 +176,3 @@ def dimension(dim_rows, files):
             dim.setdefault(car, a)
     return dim
 
-
-__all__ = ["apply_snapshots", "archive", "business_day", "dimension", "money", "priced_files", "version_key", "datetime"]

@@ -7,7 +7,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from snaphist.operators import rates as R
 from snaphist.schemas import RATE_DOCUMENTS
