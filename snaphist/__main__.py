@@ -21,6 +21,7 @@ from snaphist.streaming.loads import run_incremental_load
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="snaphist")
     sub = parser.add_subparsers(dest="job", required=True)
     for job in ("backfill", "load"):

@@ -97,6 +97,7 @@ def new_dimension_rows(first_seen: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def open_versions(history: DataFrame) -> DataFrame:
+    """Versions still valid (no end)."""
     return history.where(F.col("effective_to").isNull())
 
 

@@ -76,6 +76,7 @@ def new_cars(loads: Loads, dim: DataFrame) -> DataFrame:
 
 
 def rejected_snapshots(inp: Inputs) -> DataFrame:
+    """The snapshots validation refused, with a readable reason each."""
     return rejection_reason(inp.validation).where(~F.col("accepted"))
 
 
@@ -311,6 +312,7 @@ class LoadRejected(RuntimeError):
 
 
 def stale_guard_name(hist: DataFrame) -> str | None:
+    """The greatest file name a history holds: later loads must not sort before it."""
     return hist.agg(F.max("source_filename")).first()[0]
 
 

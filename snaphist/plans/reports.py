@@ -95,21 +95,25 @@ def monthly_price_dynamics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_dynamics_by_mark(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price dynamics over all versions of each mark's cars."""
     hist, dim = _tables(spark, root)
     return Q.dynamics_by(hist, dim, "mark")
 
 
 def price_dynamics_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price dynamics over all versions of each mark and model."""
     hist, dim = _tables(spark, root)
     return Q.dynamics_by(hist, dim, "model")
 
 
 def price_dynamics_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price dynamics over all versions of each year of manufacture."""
     hist, dim = _tables(spark, root)
     return Q.dynamics_by(hist, dim, "year")
 
 
 def price_dynamics_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Mark, model and year breakdowns plus the monthly total, in one pass."""
     hist, dim = _tables(spark, root)
     return Q.dynamics_rollup(hist, dim)
 
@@ -120,34 +124,41 @@ def report_slice(spark: SparkSession, root: str, mark: str | None = "Korvel", mo
 
 
 def report_order(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly report in its published order: by car, then month, without the car key."""
     return Q.report_order(monthly_price_dynamics(spark, root))
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every version (open or closed) with its car's attributes and month of start."""
     hist, dim = _tables(spark, root)
     return Q.star_join(hist, dim)
 
 
 def top_price_movers(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the ten cars with the widest rouble price range."""
     return Q.top_movers(monthly_price_dynamics(spark, root), 10)
 
 
 def time_weighted_monthly_price(spark: SparkSession, root: str, until: datetime = DEFAULT_UNTIL) -> DataFrame:
+    """Per car and month, the rouble price weighted by how long each version was valid."""
     hist, _ = _tables(spark, root)
     return Q.time_weighted_monthly(hist, until)
 
 
 def price_change_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a car's foreign price or currency, with the previous value."""
     hist, _ = _tables(spark, root)
     return Q.price_change_events(hist)
 
 
 def history_as_of(spark: SparkSession, root: str, at: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The price list as it stood at a past instant."""
     hist, dim = _tables(spark, root)
     return Q.as_of(hist, dim, at)
 
 
 def current_versions(spark: SparkSession, root: str) -> DataFrame:
+    """What is on sale now and at what rouble price."""
     hist, dim = _tables(spark, root)
     return Q.current_versions(hist, dim)
 

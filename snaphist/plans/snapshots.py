@@ -38,20 +38,24 @@ def snapshot_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Cars added, removed and repriced between each file and the one before it."""
     inp = Inputs(spark, root)
     return S.snapshot_diff(inp.snapshot_rows, S.number_files(inp.files))
 
 
 def car_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Each car's first and last appearance, presence, returns and price changes."""
     inp = Inputs(spark, root)
     return S.car_lifecycle(inp.snapshot_rows, S.number_files(inp.files))
 
 
 def snapshot_name_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each file name encodes its collection time, so name order is time order."""
     return S.name_check(Inputs(spark, root).snapshot_rows)
 
 
 def currency_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rouble value of the cars on offer per currency, from accepted snapshots."""
     inp = Inputs(spark, root)
     return S.currency_exposure(inp.priced(), inp.validation.where("accepted"))
 
@@ -66,14 +70,17 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_cars_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct cars per mark and month, from one sketch pass."""
     return A.distinct_cars_monthly(Inputs(spark, root).snapshot_rows)
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate rouble price quartiles and 90th percentile per mark and month."""
     inp = Inputs(spark, root)
     acc = broadcast_if_small(inp.validation.where("accepted").select("source_filename"))
     return A.price_quantiles(inp.priced(extra=("mark", "collected_at")).join(acc, "source_filename", "left_semi"))
 
 
 def approx_hot_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Marks holding at least 5% of the snapshot rows, to plan for skew."""
     return A.hot_marks(Inputs(spark, root).snapshot_rows)

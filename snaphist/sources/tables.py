@@ -8,6 +8,7 @@ from snaphist.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of a named table under a folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -21,6 +21,7 @@ _CEILING = T.StructType([T.StructField("ceiling", T.LongType())])
 
 
 def change_state(spark: SparkSession, root: str) -> StateStore:
+    """The change feed's state: the table, days still waiting, applied change ids, next id."""
     return StateStore(
         spark,
         root,
@@ -79,6 +80,7 @@ def apply_batch(state: StateStore, changes: DataFrame, batch_id: int, flush: boo
 
 
 def change_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The change feed folder as a stream of change rows."""
     reader = spark.readStream.schema(LISTING_CHANGES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
