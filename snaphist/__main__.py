@@ -1,7 +1,8 @@
 """Command line: ``python -m snaphist <job> ...``.
 
   backfill  LANDING RATES WAREHOUSE [--seed DIR]   apply every landed snapshot
-  load      LANDING RATES WAREHOUSE [--seed DIR]   load the newest landed snapshot
+  load      LANDING RATES WAREHOUSE [--seed DIR] [--rate-day D] [--load-ts T] [--allow-empty]
+                                                   load the newest landed snapshot
   stream    LANDING RATES WAREHOUSE CHECKPOINT [--seed DIR] [--max-files N]
   export    SOURCE LANDING TIME                    export the operational table
   report    WAREHOUSE OUT [--seed DIR]             write the monthly report as Parquet
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import argparse
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 from snaphist.plans import jobs
 from snaphist.plans.files import export_snapshot
@@ -30,6 +31,10 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("rates")
         p.add_argument("warehouse")
         p.add_argument("--seed")
+        if job == "load":
+            p.add_argument("--rate-day", help="price at this day's rate, e.g. 2024-02-01")
+            p.add_argument("--load-ts", help="date the versions at this time, e.g. 2024-02-01T00:00:00")
+            p.add_argument("--allow-empty", action="store_true", help="let a header-only snapshot close every car")
     p = sub.add_parser("stream")
     for a in ("landing", "rates", "warehouse", "checkpoint"):
         p.add_argument(a)
@@ -53,7 +58,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "backfill":
         print(json.dumps({"load": jobs.backfill(spark, args.landing, args.rates, args.warehouse, args.seed)}))
     elif args.job == "load":
-        print(json.dumps(jobs.nightly_load(spark, args.landing, args.rates, args.warehouse, args.seed), default=str))
+        rate_day = date.fromisoformat(args.rate_day) if args.rate_day else None
+        load_ts = datetime.fromisoformat(args.load_ts) if args.load_ts else None
+        result = jobs.nightly_load(spark, args.landing, args.rates, args.warehouse, args.seed, rate_day, load_ts, args.allow_empty)
+        print(json.dumps(result, default=str))
     elif args.job == "stream":
         wh = jobs.open_warehouse(spark, args.warehouse, args.seed)
         run_incremental_load(spark, args.landing, args.rates, wh, args.checkpoint, args.max_files)

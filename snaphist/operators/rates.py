@@ -154,19 +154,21 @@ def snapshot_files(rows: DataFrame) -> DataFrame:
     )
 
 
-def choose_rate_dates(files: DataFrame, archive: DataFrame, max_age_days: int | None = None) -> DataFrame:
+def choose_rate_dates(files: DataFrame, archive: DataFrame, max_age_days: int | None = None, rate_day=None) -> DataFrame:
     """As-of choice of the rate document for each file.
 
     ``wanted_date`` is the business day of the collection date; ``rate_date`` the
     greatest archived rate date on or before it, so a missing or bad document falls
     back to the last good whole document. The job fails if there is none, or if the
-    fallback is older than ``max_age_days``.
+    fallback is older than ``max_age_days``. ``rate_day`` prices every file at that
+    day's business-day rate instead (to reproduce pricing at the run date).
 
     The archive's distinct dates (one per calendar day) are broadcast after a size check
     and joined on ``rate_date <= wanted_date``; the result has one row per file.
     """
     dates = broadcast_if_small(archive.select("rate_date").distinct())
-    wanted = files.select("source_filename", business_date(F.to_date("collected_at")).alias("wanted_date"))
+    day = F.lit(rate_day).cast("date") if rate_day is not None else F.to_date("collected_at")
+    wanted = files.select("source_filename", business_date(day).alias("wanted_date"))
     chosen = (
         wanted.join(dates, dates["rate_date"] <= wanted["wanted_date"], "left")
         .groupBy("source_filename", "wanted_date")

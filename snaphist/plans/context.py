@@ -37,10 +37,12 @@ CATALOG_SCHEMA = T.StructType(
 class Inputs:
     """Lazy access to one folder of tables and the values derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str, max_age_days: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, max_age_days: int | None = None, rate_day=None):
         self.spark = spark
         self.root = root
         self.max_age_days = max_age_days
+        # Price every file at this day's rate instead of its own business day.
+        self.rate_day = rate_day
         self._overrides: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -50,7 +52,7 @@ class Inputs:
 
     def with_table(self, name: str, df: DataFrame) -> "Inputs":
         """A copy reading ``df`` in place of the named table."""
-        other = Inputs(self.spark, self.root, self.max_age_days)
+        other = Inputs(self.spark, self.root, self.max_age_days, self.rate_day)
         other._overrides = {**self._overrides, name: df}
         return other
 
@@ -68,7 +70,7 @@ class Inputs:
     def files(self) -> DataFrame:
         """One row per snapshot file with its rate date; computed once."""
         files = R.snapshot_files(self.snapshot_rows)
-        chosen = R.choose_rate_dates(files, self.archive, self.max_age_days)
+        chosen = R.choose_rate_dates(files, self.archive, self.max_age_days, self.rate_day)
         rows = files.join(chosen, "source_filename").select(*CATALOG_SCHEMA.fieldNames()).collect()
         self.n_files = len(rows)
         return self.spark.createDataFrame(rows, CATALOG_SCHEMA)

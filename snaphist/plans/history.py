@@ -316,13 +316,18 @@ def stale_guard_name(hist: DataFrame) -> str | None:
     return hist.agg(F.max("source_filename")).first()[0]
 
 
-def load_snapshot(inp: Inputs, warehouse: Warehouse, source_filename: str) -> dict:
+def load_snapshot(inp: Inputs, warehouse: Warehouse, source_filename: str, load_ts=None, allow_empty: bool = False) -> dict:
     """Load one full snapshot onto the warehouse as one all-or-nothing load.
 
     Order: stale guard, validation of this file (nulls, prices, repeated ids, missing
     rates), then dimension insert and merge, written as one new load. Returns the counts
     of new, changed, unchanged and removed cars. Reloading the same file changes
     nothing and writes nothing.
+
+    Versions are dated by the snapshot's collection time unless ``load_ts`` is given
+    (run-time dating; a reload at a later time and moved rates then opens new
+    versions). A snapshot without rows is refused unless ``allow_empty``, in which case
+    it closes every open version.
     """
     summary = warehouse.summary()
     guard = summary["guard"]
@@ -330,10 +335,15 @@ def load_snapshot(inp: Inputs, warehouse: Warehouse, source_filename: str) -> di
         raise LoadRejected(f"stale snapshot {source_filename!r}: history already holds {guard!r}")
     vrow = inp.validate([source_filename]).first()
     if vrow is None:
-        raise LoadRejected(f"no snapshot named {source_filename!r}")
-    if not vrow["accepted"]:
+        if not allow_empty:
+            raise LoadRejected(f"snapshot {source_filename!r} has no rows")
+        batch = empty_batch(inp, source_filename, load_ts)
+    elif not vrow["accepted"]:
         raise LoadRejected(f"invalid snapshot {source_filename!r}: {vrow.asDict()}")
-    batch = snapshot_batch(inp, source_filename, require_valid=False)
+    else:
+        batch = snapshot_batch(inp, source_filename, require_valid=False)
+    if load_ts is not None:
+        batch = Batch(batch.source_filename, load_ts, batch.rows)
     dim, _ = warehouse.read()
     open_ = warehouse.read_open()
     changed, compared = H.merge_snapshot(
@@ -353,6 +363,18 @@ def load_snapshot(inp: Inputs, warehouse: Warehouse, source_filename: str) -> di
     return {"source_filename": source_filename, "counts": counts, "load_no": load_no}
 
 
+def empty_batch(inp: Inputs, source_filename: str, load_ts=None) -> Batch:
+    """A snapshot without rows, timed by ``load_ts`` or by the time its name encodes."""
+    from datetime import datetime
+
+    t = load_ts
+    if t is None:
+        stamp = source_filename[len("cars-"):-len(".csv")]
+        t = datetime.strptime(stamp, "%Y-%m-%d %H:%M:%S.%f")
+    schema = "car_sk bigint, price_foreign decimal(14,2), currency_code_foreign string, price_rub decimal(30,12), ex_rate decimal(15,10), id bigint, mark string, model string, engine_volume decimal(4,1), year_of_manufacture int"
+    return Batch(source_filename, t, inp.spark.createDataFrame([], schema))
+
+
 def newest_landed(inp: Inputs) -> str:
     """The snapshot with the greatest landing time; the smaller name on a tie."""
     row = inp.files.orderBy(F.col("landed_at").desc(), F.col("source_filename")).select("source_filename").first()

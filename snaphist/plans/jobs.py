@@ -26,7 +26,7 @@ def open_warehouse(spark: SparkSession, root: str, seed: str | None = None) -> W
     return Warehouse(spark, root, dim, hist)
 
 
-def landed_inputs(spark: SparkSession, landing: str, rates: str, names: list[str] | None = None) -> Inputs:
+def landed_inputs(spark: SparkSession, landing: str, rates: str, names: list[str] | None = None, rate_day=None) -> Inputs:
     """Inputs over a landing folder of snapshot CSVs and a Parquet folder of fetched rate
     documents. With ``names`` only those files are read (by path, so a growing landing
     folder is never scanned whole)."""
@@ -36,18 +36,30 @@ def landed_inputs(spark: SparkSession, landing: str, rates: str, names: list[str
         paths = [f"{landing.rstrip('/')}/{n}" for n in names]
         rows = read_snapshot_files(spark, paths[0]) if len(paths) == 1 else read_snapshot_files(spark, landing).where(F.col("source_filename").isin(names))
     docs = spark.read.schema(RATE_DOCUMENTS).parquet(rates)
-    return Inputs(spark, "").with_table("car_snapshot_rows", rows).with_table("rate_documents", docs)
+    return Inputs(spark, "", rate_day=rate_day).with_table("car_snapshot_rows", rows).with_table("rate_documents", docs)
 
 
-def nightly_load(spark: SparkSession, landing: str, rates: str, warehouse: str, seed: str | None = None) -> dict:
+def nightly_load(
+    spark: SparkSession,
+    landing: str,
+    rates: str,
+    warehouse: str,
+    seed: str | None = None,
+    rate_day=None,
+    load_ts=None,
+    allow_empty: bool = False,
+) -> dict:
     """Load the newest landed snapshot (by modification time) as one all-or-nothing load.
 
     Stale or invalid snapshots raise ``LoadRejected`` and leave the warehouse as it
-    was. Returns the new, changed, unchanged and removed counts.
+    was. Returns the new, changed, unchanged and removed counts. By default prices use
+    the rate of the snapshot's own business day and versions are dated by its
+    collection time; ``rate_day`` and ``load_ts`` give run-date pricing and dating
+    instead, and ``allow_empty`` lets a header-only snapshot close every open version.
     """
     name = newest_landed_file(spark, landing)
-    inp = landed_inputs(spark, landing, rates, [name])
-    return load_snapshot(inp, open_warehouse(spark, warehouse, seed), name)
+    inp = landed_inputs(spark, landing, rates, [name], rate_day)
+    return load_snapshot(inp, open_warehouse(spark, warehouse, seed), name, load_ts, allow_empty)
 
 
 def backfill(spark: SparkSession, landing: str, rates: str, warehouse: str, seed: str | None = None) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timezone
+from decimal import Decimal
 
 import pytest
 
@@ -52,3 +53,52 @@ def test_nightly_load_from_landing_folder(spark, tmp_path):
     hist = jobs.open_warehouse(spark, wh).read()[1]
     assert hist.count() == 3 and hist.where("is_current").count() == 1
     assert jobs.monthly_report(spark, wh).count() == 2
+
+
+def _rates(spark, folder, docs):
+    rows = []
+    for i, (day, usd) in enumerate(docs, start=1):
+        body = (
+            f'<ValCurs Date="{day.strftime("%d.%m.%Y")}" name="t"><Valute ID="1"><NumCode>840</NumCode><CharCode>USD</CharCode>'
+            f"<Nominal>1</Nominal><Name>D</Name><Value>{usd}</Value><VunitRate>{usd}</VunitRate></Valute></ValCurs>"
+        )
+        rows.append((i, day, datetime(day.year, day.month, day.day, 12), body))
+    spark.createDataFrame(rows, RATE_DOCUMENTS).write.parquet(folder)
+
+
+def test_run_date_pricing_dating_and_empty_snapshots(spark, tmp_path):
+    from datetime import date
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    rates = str(tmp_path / "rates")
+    _rates(spark, rates, [(date(2024, 1, 31), "90"), (date(2024, 2, 1), "95")])
+    t = datetime(2024, 1, 31, 23, 0, 0, 5)
+    land(str(landing), t, ["1,A,M,2.0,2021,USD,100"], datetime(2024, 1, 31, 23, 5))
+    wh = str(tmp_path / "wh")
+    # Dated by load time: the month-end snapshot loaded at 00:00 is reported in February.
+    jobs.nightly_load(spark, str(landing), rates, wh, load_ts=datetime(2024, 2, 1, 0, 0))
+    assert [r["month"].month for r in jobs.monthly_report(spark, wh).collect()] == [2]
+    # The same file priced again at a later run date with a moved rate opens a new version.
+    r = jobs.nightly_load(spark, str(landing), rates, wh, rate_day=date(2024, 2, 1), load_ts=datetime(2024, 2, 1, 1, 0))
+    assert r["counts"] == {"changed": 1}
+    hist = sorted(jobs.open_warehouse(spark, wh).read()[1].collect(), key=lambda v: v["effective_from"])
+    assert [v["ex_rate"] for v in hist] == [Decimal("90"), Decimal("95")]
+    assert hist[0]["effective_to"] == hist[1]["effective_from"]
+    # A header-only snapshot is refused, unless empty snapshots are allowed: then it
+    # closes every open version.
+    land(str(landing), datetime(2024, 2, 1, 23, 0, 0, 6), [], datetime(2024, 2, 1, 23, 5))
+    with pytest.raises(LoadRejected, match="no rows"):
+        jobs.nightly_load(spark, str(landing), rates, wh)
+    r = jobs.nightly_load(spark, str(landing), rates, wh, allow_empty=True)
+    assert r["counts"] == {"removed": 1}
+    assert jobs.open_warehouse(spark, wh).read()[1].where("is_current").count() == 0
+
+
+def test_reordered_header_fails_the_read(spark, tmp_path):
+    from snaphist.sources.files import read_snapshot_files
+
+    path = tmp_path / "cars-2024-01-31 23:00:00.000001.csv"
+    path.write_text("mark,id,model,engine_volume,year_of_manufacture,currency,price,collected_at\nA,1,M,2.0,2021,USD,100,2024-01-31 23:00:00.000001\n")
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        read_snapshot_files(spark, str(tmp_path)).collect()
