@@ -19,6 +19,25 @@ from snaphist.session import new_work_dir
 from snaphist.sinks.warehouse import Warehouse
 
 
+# Per file, the cars the dimension does not hold yet, in DuckDB.
+NEW_DIMENSION_KEYS_SQL = """
+SELECT DISTINCT s.source_filename, s.id
+FROM car_snapshot_rows s
+WHERE s.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM car_dim d WHERE d.car_sk = s.id)
+"""
+
+# Open versions of cars absent from the last snapshot by name, in DuckDB.
+REMOVED_KEYS_SQL = """
+SELECT f.sk, f.car_sk
+FROM price_history f
+WHERE f.effective_to IS NULL
+  AND NOT EXISTS (
+    SELECT 1 FROM car_snapshot_rows s
+    WHERE s.id = f.car_sk
+      AND s.source_filename = (SELECT max(source_filename) FROM car_snapshot_rows))
+"""
+
+
 def key_buckets(spark: SparkSession) -> int:
     """Hash buckets for surrogate keys: as many as shuffle partitions."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "64")), 1)

@@ -78,6 +78,24 @@ WHERE n > 1 AND (price_foreign IS DISTINCT FROM prev_price
                  OR currency_code_foreign IS DISTINCT FROM prev_currency)
 """
 
+# The report sliced to one mark, in DuckDB.
+REPORT_SLICE_SQL = "SELECT * FROM (" + MONTHLY_PRICE_DYNAMICS_SQL + ") WHERE mark = 'Korvel'"
+
+# The report in its published order, without the car key, in DuckDB.
+REPORT_ORDER_SQL = (
+    "SELECT mark, model, year_of_manufacture, month, avg_price, min_price, max_price, price_range FROM ("
+    + MONTHLY_PRICE_DYNAMICS_SQL
+    + ") ORDER BY car_sk, month"
+)
+
+# Per month the ten widest price ranges, smaller car key first on ties, in DuckDB.
+TOP_PRICE_MOVERS_SQL = (
+    "SELECT month, rank, car_sk, mark, model, price_range FROM ("
+    "SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY price_range DESC, car_sk) AS INTEGER) AS rank FROM ("
+    + MONTHLY_PRICE_DYNAMICS_SQL
+    + ")) WHERE rank <= 10"
+)
+
 DEFAULT_AS_OF = datetime(2023, 6, 30, 12, 0)
 DEFAULT_UNTIL = datetime(2024, 1, 1, 0, 0)
 

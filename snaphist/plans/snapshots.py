@@ -22,6 +22,15 @@ FROM car_snapshot_rows
 """
 
 
+# All rows of the file that landed last (smaller name on a tie), in DuckDB.
+LATEST_SNAPSHOT_SQL = """
+SELECT * FROM car_snapshot_rows
+WHERE source_filename = (
+  SELECT source_filename FROM car_snapshot_rows
+  GROUP BY source_filename ORDER BY min(landed_at) DESC, source_filename LIMIT 1)
+"""
+
+
 def quarantine(inp: Inputs, folder: str) -> None:
     """Write the rows of every rejected snapshot, with the reason, to ``folder``."""
     reasons = S.rejection_reason(inp.validation).where(~F.col("accepted")).select("source_filename", "reason")
