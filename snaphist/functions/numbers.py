@@ -14,8 +14,9 @@ _COMMA_PATTERN = r"^-?[0-9]+(,[0-9]+)?$"
 
 
 def strip(text: Column) -> Column:
-    """Remove surrounding white space of any kind (not only blanks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove surrounding white space of any kind: blanks, tabs, line breaks and the
+    other Unicode white space characters (such as no-break space)."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def lenient_money(text: Column) -> Column:
