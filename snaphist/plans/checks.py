@@ -22,6 +22,30 @@ CONSTRAINTS = {
 }
 
 
+def _constraint_check_sql() -> str:
+    from snaphist.schemas import TABLES
+
+    nulls, dups = [], []
+    for table, (key, optional) in CONSTRAINTS.items():
+        for c in TABLES[table].fieldNames():
+            if c in (optional or ()):
+                continue
+            nulls.append(
+                f"SELECT '{table}' AS table_name, 'null' AS kind, '{c}' AS column_name, "
+                f"CAST(NULL AS VARCHAR) AS ref, count(*) - count({c}) AS count FROM {table}"
+            )
+        dups.append(
+            f"SELECT '{table}', 'duplicate', '{key}', CAST({key} AS VARCHAR), count(*) FROM {table} "
+            f"GROUP BY {key} HAVING count(*) > 1"
+        )
+    return "SELECT * FROM (" + " UNION ALL ".join(nulls) + ") WHERE count > 0 UNION ALL " + " UNION ALL ".join(dups)
+
+
+# Null required columns and repeated keys of the four tables, in DuckDB: one SELECT per
+# required column and one per key, built from the same table and column lists.
+CONSTRAINT_CHECK_SQL = _constraint_check_sql()
+
+
 def constraint_check(spark: SparkSession, root: str) -> DataFrame:
     """Null required columns and repeated primary keys of the four tables."""
     inp = Inputs(spark, root)

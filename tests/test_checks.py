@@ -38,3 +38,26 @@ def test_violations(spark):
     assert {r["sk"] for r in got if r["kind"] == "orphan"} == {10}
     assert {r["ref"] for r in got if r["kind"] == "duplicate_key"} == {"10", "6"}
     assert {r["ref"] for r in got if r["kind"] == "null"} == {"model"}
+
+
+def test_constraint_check_equals_sql_on_broken_tables(spark, tmp_path):
+    import duckdb
+
+    from snaphist.plans.checks import CONSTRAINT_CHECK_SQL, constraint_check
+    from snaphist.schemas import CAR_CATALOG, CAR_LISTINGS
+
+    listings = spark.createDataFrame(
+        [(1, "A", None, Decimal("1.0"), 2020, "USD", Decimal("1")), (1, "A", "M", None, 2020, "USD", Decimal("2")), (2, "B", "M", Decimal("1.0"), 2020, "USD", Decimal("3"))],
+        CAR_LISTINGS,
+    )
+    dim = spark.createDataFrame([(1, "M", "X", "1.0", 2020, datetime(2024, 1, 1)), (1, "M", "X", "1.0", 2020, datetime(2024, 1, 1))], CAR_DIM)
+    catalog = spark.createDataFrame([(5, "A", "M", Decimal("1.0"), None)], CAR_CATALOG)
+    hist = spark.createDataFrame([v(1, 1, 1, None), v(1, 1, 2, None)], PRICE_HISTORY)
+    for name, df in (("car_listings", listings), ("car_dim", dim), ("car_catalog", catalog), ("price_history", hist)):
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    con = duckdb.connect()
+    for name in ("car_listings", "car_dim", "car_catalog", "price_history"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tmp_path}/{name}.parquet/*.parquet')")
+    want = sorted(map(tuple, con.execute(CONSTRAINT_CHECK_SQL).fetchall()), key=repr)
+    got = sorted((tuple(r) for r in constraint_check(spark, str(tmp_path)).collect()), key=repr)
+    assert got == want and len(got) == 6
