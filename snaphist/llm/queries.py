@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaphist.llm import byte_bpe, jaccard_join, language_id, quality_ranking, token_attribution, weak_supervision
+from snaphist.llm import byte_bpe, decontamination, jaccard_join, language_id, quality_ranking, repeated_passages, token_attribution, url_trust, weak_supervision
 from snaphist.llm.tables import read, remainder
 
 
@@ -52,3 +52,22 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near duplicates: each document's component under the Jaccard join."""
     return jaccard_join.join(read(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, one row for each such pair."""
+    return decontamination.find(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block each page's URL, by URL_RULES and the pages' links."""
+    return url_trust.judge(read(spark, folder, "pages"), URL_RULES)
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that occurred before."""
+    left = repeated_passages.remove(read(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
