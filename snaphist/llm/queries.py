@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaphist.llm import byte_bpe, decontamination, jaccard_join, language_id, quality_ranking, repeated_passages, token_attribution, url_trust, weak_supervision
+from snaphist.llm import byte_bpe, decontamination, hidden_markov, jaccard_join, language_id, quality_ranking, repeated_passages, token_attribution, url_trust, weak_supervision
 from snaphist.llm.tables import read, remainder
 
 
@@ -45,7 +45,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, ranked from three quarters of the labels."""
     docs = read(spark, folder, "documents")
     model = quality_ranking.learn(docs, read(spark, folder, "labels").where(remainder("doc_id", 4) != 2))
-    scored = quality_ranking.score(docs, model)
+    scored = docs.select("doc_id", quality_ranking.scorer(model)("text").alias("score"))
     return scored.select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= quality_ranking.THRESHOLD).cast("int").alias("predicted"))
 
 
@@ -69,5 +69,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that occurred before."""
-    left = repeated_passages.remove(read(spark, folder, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    cut = repeated_passages.remove(read(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "passages_cut.*")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under the hidden Markov model and a unigram model."""
+    held_out = remainder("doc_id", 7) == 2
+    docs = read(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    scored = hidden_markov.score(docs, "not held_out")
+    return scored.withColumn("held_out", held_out).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -116,23 +116,23 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def remove(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, ``kept`` (the remaining bytes), n_bytes, n_removed and n_spans for every row.
+    """Add ``passages_cut`` to every row: a struct of kept (the remaining bytes), n_bytes,
+    n_removed and n_spans.
 
     Bytes that lie in any repeated passage go; n_spans counts the gaps. Passages are judged
     on the texts as given, not on what is left of them. A null text counts as empty.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    marks = repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
+    marks = repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeated_runs"))
 
-    def run(batch: pa.RecordBatch) -> dict:
-        kept, counts = [], []
-        for text, own in zip(batch.column(1), batch.column(2), strict=True):
+    @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        rows = []
+        for text, own in zip(texts, runs, strict=True):
             data = (text.as_py() or "").encode()
             gone = covered(len(data), own.as_py() or [], length)
-            kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
-            counts.append((len(data), int(gone.sum()), int((gone & ~np.concatenate([[False], gone[:-1]])[: len(gone)]).sum())))
-        n_bytes, n_removed, n_spans = zip(*counts, strict=True) if counts else ((), (), ())
-        return {"doc_id": batch.column(0), "kept": kept, "n_bytes": n_bytes, "n_removed": n_removed, "n_spans": n_spans}
+            spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+            rows.append({"kept": np.frombuffer(data, np.uint8)[~gone].tobytes(), "n_bytes": len(data), "n_removed": int(gone.sum()), "n_spans": spans})
+        return pa.array(rows, pa.struct({"kept": pa.binary(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64()}))
 
-    joined = docs.select("doc_id", "text").join(marks, "doc_id", "left").select("doc_id", "text", "marks")
-    return per_batch(joined, f"doc_id {kind}, kept binary, n_bytes long, n_removed long, n_spans long", run)
+    joined = docs.join(marks, "doc_id", "left")
+    return joined.withColumn("passages_cut", cut("text", "repeated_runs")).drop("repeated_runs")

@@ -39,16 +39,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All UTF-8 bytes of a text column and the n + 1 offsets of its rows; null is empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+def row_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a binary column and the n + 1 offsets of its rows; null is empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
-    at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
-    if data is None:
+    if data is None or not len(column):
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
+    at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for the UTF-8 bytes of a text column."""
+    return row_bytes(column.cast(pa.large_string()))
+
+
+def packed(values: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """A binary column whose row k holds the bytes of ``values[borders[k] : borders[k + 1]]``."""
+    at = (borders * values.itemsize).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each ``data[start:end]``, all within one array."""
     n = len(data)
