@@ -8,7 +8,9 @@ border. Regions are divided again until they are small or stop shrinking.
 Unrelated texts share no shingle, so they all lie at distance 1 from any pivot and no
 pivot separates them. Anchors therefore come first. Two linked sets differ in few
 shingles; when the shingle space is cut into more blocks than that, the sets agree on a
-whole block. Texts with a common block form the regions in which pivots go on. Every step
+whole block. Texts with a common block are near each other, unless what they share is one
+long passage; for that, coarse histograms of the shingles give a lower bound of the
+distance. Texts that are still close form the regions in which pivots go on. Every step
 keeps all linked pairs, so the result is exact.
 """
 
@@ -30,6 +32,9 @@ SIMILAR = 85
 #: Shingles that one task joins at a time; larger regions are dealt out in tiles.
 TILE = 4_000_000
 PIVOTS, SMALL = 8, 64
+#: Buckets of a set's histogram, and the most texts with one common block that are
+#: compared by it. More than that go on as one region.
+BUCKETS, CROWD = 64, 4000
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
@@ -92,6 +97,37 @@ def identity(found: np.ndarray) -> np.uint64:
     return W.mix(W.mix(found).sum(keepdims=True) + np.uint64(len(found)))[0]
 
 
+def histogram(found: np.ndarray) -> np.ndarray:
+    """Shingles in each bucket. No two sets differ in fewer shingles than their histograms."""
+    return np.minimum(np.bincount((found & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS), 32_767).astype(np.int16)
+
+
+def close_pairs(group: np.ndarray, n: np.ndarray, counts: np.ndarray, similar: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that connect all sets of a group that may link; ``group`` is sorted.
+
+    Only a chain of pairs is given for each cluster, not all pairs in it.
+    """
+    left, right = [], []
+    bounds = np.flatnonzero(np.diff(group, prepend=group[0] - 1, append=group[-1] + 1)) if len(group) else np.zeros(1, int)
+    size = np.diff(bounds)
+    may = lambda a, b: np.abs(counts[a].astype(np.int32) - counts[b]).sum(-1) * (100 + similar) <= (100 - similar) * (n[a] + n[b])
+    for lo in range(0, len(size), 10_000):
+        two = bounds[:-1][lo : lo + 10_000][size[lo : lo + 10_000] == 2]
+        two = two[may(two, two + 1)]
+        left.append(two)
+        right.append(two + 1)
+    for k in np.flatnonzero(size > 2):
+        rows = np.arange(bounds[k], bounds[k + 1])
+        root = rows.copy()
+        for i in range(len(rows) - 1):
+            other = rows[i + 1 :][root[i + 1 :] != root[i]]
+            for j in np.unique(root[other[may(np.int64(rows[i]), other)] - rows[0]]):
+                left.append([rows[i]])
+                right.append([j])
+                root[root == j] = root[i]
+    return np.concatenate([*left, []]).astype(int), np.concatenate([*right, []]).astype(int)
+
+
 class Region:
     """Links among the sets of one region, found by pivots."""
 
@@ -187,7 +223,8 @@ def join(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR, limit: in
 
     def describe(batch: pa.RecordBatch) -> dict:
         found = shingle_sets(batch.column(1), size)
-        return {"doc_id": batch.column(0), "n": [len(x) for x in found], "node": pa.array(signed(np.array([identity(x) for x in found], np.uint64)), mask=np.array([not len(x) for x in found], bool))}
+        node = pa.array(signed(np.array([identity(x) for x in found], np.uint64)), mask=np.array([not len(x) for x in found], bool))
+        return {"doc_id": batch.column(0), "n": [len(x) for x in found], "node": node, "counts": [histogram(x).tobytes() for x in found]}
 
     def anchor(batch: pa.RecordBatch) -> dict:
         """Each distinct set of the batch once, so that mass copies send little."""
@@ -195,17 +232,33 @@ def join(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR, limit: in
         made = [anchors(x, similar, classes) for x in distinct.values()]
         return {"anchor": signed(np.concatenate(made or [np.zeros(0, np.uint64)])), "node": signed(np.repeat(np.array(list(distinct), np.uint64), [len(x) for x in made]))}
 
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("group")
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int16).reshape(-1, BUCKETS)
+        node = table["node"].to_numpy()
+        u, v = close_pairs(table["group"].to_numpy(), table["n"].to_numpy(), counts, similar)
+        return pa.table({"u": node[u], "v": node[v]})
+
     def connect(table: pa.Table) -> pa.Table:
         node = table["node"].to_numpy()
         root = region_links(table["text"].combine_chunks(), size, similar)
         away = root != np.arange(len(root))
         return pa.table({"u": node[away], "v": node[root[away]]})
 
-    sets = materialize(per_batch(docs, f"doc_id {kind}, n long, node long", describe))
-    shared = per_batch(docs.select("text"), "anchor long, node long", anchor).withColumn("v", F.min("node").over(Window.partitionBy("anchor")))
-    regions = components(shared.where("node <> v").select(F.col("node").alias("u"), "v"))
-    one_each = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
-    members = materialize(regions.select("node", F.col("component").alias("region")).join(one_each, "node"))
+    sets = materialize(per_batch(docs, f"doc_id {kind}, n long, node long, counts binary", describe))
+    one_each = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("counts").alias("counts"))
+
+    block = Window.partitionBy("anchor")
+    shared = per_batch(docs.select("text"), "anchor long, node long", anchor)
+    shared = shared.withColumn("low", F.min("node").over(block)).withColumn("high", F.max("node").over(block)).where("low < high")
+    # Near copies share many blocks, and often with the same others: one group is enough.
+    shared = shared.withColumn("group", F.try_sum(F.shiftright(F.xxhash64("node"), 24)).over(block)).withColumn("many", F.count("*").over(block))
+    shared = materialize(shared.select("group", "node", "low", "many").distinct())
+    bins = F.pmod("group", F.lit(max(1, shared.count() // 50_000)))
+    few = shared.where(F.col("many") <= CROWD).join(one_each, "node").select(bins.alias("bin"), "group", "node", "n", "counts")
+    near = few.groupBy("bin").applyInArrow(compare, "u long, v long").union(shared.where(F.col("many") > CROWD).select("node", "low"))
+    regions = components(near)
+    members = materialize(regions.select("node", F.col("component").alias("region")).join(one_each.drop("counts"), "node"))
     texts = members.select("node", "doc_id").join(docs, "doc_id").select("node", "text")
     grouped = tiles(members, limit).join(texts, "node").select("region", "a", "b", "node", "text").groupBy("region", "a", "b")
     linked = components(grouped.applyInArrow(connect, "u long, v long"))
