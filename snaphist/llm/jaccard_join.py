@@ -16,6 +16,8 @@ keeps all linked pairs, so the result is exact.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -54,15 +56,20 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
     return out
 
 
-def size_classes(similar: int, top: int = 1 << 40) -> tuple[list[int], list[int]]:
-    """Smallest set size of each class, and how many shingles linked sets of it may differ in."""
+def size_classes(similar: int, top: int = 1 << 40) -> tuple[list[int], list[int], list[int]]:
+    """Smallest set size of each class, how many shingles linked sets of it may differ in,
+    and spare blocks: about twice as many as stay empty in the class's smallest sets."""
+    if similar < 75:
+        raise ValueError("blocks hold too few shingles to find pairs that are less than 75 % similar")
     lows = [1]
     while lows[-1] < top:
         lows.append(max(lows[-1] + 1, lows[-1] * 7 // 5))
-    return lows, [(100 - similar) * 2 * (high - 1) // (100 + similar) for high in lows[1:]]
+    differ = [(100 - similar) * 2 * (high - 1) // (100 + similar) for high in lows[1:]]
+    spare = [1 + math.ceil(2 * math.exp(-similar * low / (110 * d)) * d) if d else 0 for low, d in zip(lows, differ, strict=False)]
+    return lows, differ, spare
 
 
-def anchors(found: np.ndarray, similar: int, classes: tuple[list[int], list[int]]) -> np.ndarray:
+def anchors(found: np.ndarray, similar: int, classes: tuple[list[int], list[int], list[int]]) -> np.ndarray:
     """Hashes of blocks, one of which any linked set has too.
 
     The larger set's size class fixes the blocks, so a set also takes part in the classes
@@ -70,13 +77,12 @@ def anchors(found: np.ndarray, similar: int, classes: tuple[list[int], list[int]
     blocks make up for a few of them, and a set with more empty ones is cut in another
     way as well, until a cut is good for it.
     """
-    lows, differ = classes
+    lows, differ, spares = classes
     out, n = [], len(found)
     c = int(np.searchsorted(lows, n, "right")) - 1
     while n * 100 >= similar * lows[c]:
         if differ[c]:  # sets that may not differ at all are equal, which needs no anchor
-            spare = 1 + differ[c] // 16
-            blocks = differ[c] + 1 + spare
+            spare, blocks = spares[c], differ[c] + 1 + spares[c]
             for cut in range(1, 1000):
                 values = found if cut == 1 else np.sort(W.mix(found + np.uint64(cut)))
                 block = ((values >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)

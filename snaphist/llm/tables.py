@@ -20,11 +20,22 @@ def remainder(key: Column | str, by: int) -> Column:
     return F.crc32(key.cast("string")) % by
 
 
+#: Bytes that a function gets to see at a time; it may need many times that while it works.
+PART_BYTES = 6_000_000
+
+
+def parts(batch: pa.RecordBatch | pa.Array) -> Iterator:
+    """Cut a batch or column into runs of rows of about PART_BYTES."""
+    step = max(1, len(batch) * PART_BYTES // max(batch.nbytes, PART_BYTES))
+    for lo in range(0, len(batch), step):
+        yield batch.slice(lo, step)
+
+
 def per_batch(df: DataFrame, schema: str, fn: Callable[[pa.RecordBatch], dict]) -> DataFrame:
-    """Apply ``fn`` to every Arrow batch; it returns the output columns by name.
+    """Apply ``fn`` to all rows, a part of an Arrow batch at a time.
 
-    Output batches are cut small, so that the rows made from one batch of long texts
-    never wait in memory as a whole.
+    It returns the output columns by name. Both what goes in and what comes out is cut
+    small, so that memory stays bounded however long the texts are.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
@@ -32,7 +43,7 @@ def per_batch(df: DataFrame, schema: str, fn: Callable[[pa.RecordBatch], dict])
     arrow = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             made = fn(batch)
             table = pa.table([pa.array(made[f.name], f.type) if not isinstance(made[f.name], pa.Array | pa.ChunkedArray) else made[f.name].cast(f.type) for f in arrow], schema=arrow)
             yield from table.to_batches(max_chunksize=50_000)
