@@ -25,7 +25,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: One character for each byte, none of which sentencepiece treats as special.
 LETTERS = "".join(chr(0x4E00 + b) for b in range(256))
 #: Encoded cuts that a worker keeps, and the longest one that it keeps.
-REMEMBERED, LONGEST = 150_000, 64
+REMEMBERED, LONGEST = 80_000, 64
 
 
 def read_ranks(folder: str | None = None, name: str = RANKS) -> bytes:

@@ -34,9 +34,8 @@ SIMILAR = 85
 #: Shingles that one task joins at a time; larger regions are dealt out in tiles.
 TILE = 4_000_000
 PIVOTS, SMALL = 8, 64
-#: Buckets of a set's histogram, and the most texts with one common block that are
-#: compared by it. More than that go on as one region.
-BUCKETS, CROWD = 64, 4000
+#: Most texts with one common block that are compared by histograms. More go on as one region.
+CROWD = 4000
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
@@ -104,34 +103,38 @@ def identity(found: np.ndarray) -> np.uint64:
 
 
 def histogram(found: np.ndarray) -> np.ndarray:
-    """Shingles in each bucket. No two sets differ in fewer shingles than their histograms."""
-    return np.minimum(np.bincount((found & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS), 32_767).astype(np.int16)
+    """Shingles in each of 2 ** k buckets, about eight in one.
+
+    No two sets differ in fewer shingles than their histograms do.
+    """
+    buckets = max(64, 1 << (len(found) // 8).bit_length())
+    return np.minimum(np.bincount((found & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets), 32_767).astype(np.int16)
+
+
+def folded(counts: np.ndarray, buckets: int) -> np.ndarray:
+    """The same histogram with fewer buckets."""
+    return counts.astype(np.int32).reshape(-1, buckets).sum(0)
 
 
-def close_pairs(group: np.ndarray, n: np.ndarray, counts: np.ndarray, similar: int) -> tuple[np.ndarray, np.ndarray]:
+def close_pairs(group: np.ndarray, n: np.ndarray, counts: list[np.ndarray], similar: int) -> tuple[list[int], list[int]]:
     """Rows that connect all sets of a group that may link; ``group`` is sorted.
 
     Only a chain of pairs is given for each cluster, not all pairs in it.
     """
     left, right = [], []
-    bounds = np.flatnonzero(np.diff(group, prepend=group[0] - 1, append=group[-1] + 1)) if len(group) else np.zeros(1, int)
-    size = np.diff(bounds)
-    may = lambda a, b: np.abs(counts[a].astype(np.int32) - counts[b]).sum(-1) * (100 + similar) <= (100 - similar) * (n[a] + n[b])
-    for lo in range(0, len(size), 10_000):
-        two = bounds[:-1][lo : lo + 10_000][size[lo : lo + 10_000] == 2]
-        two = two[may(two, two + 1)]
-        left.append(two)
-        right.append(two + 1)
-    for k in np.flatnonzero(size > 2):
-        rows = np.arange(bounds[k], bounds[k + 1])
-        root = rows.copy()
-        for i in range(len(rows) - 1):
-            other = rows[i + 1 :][root[i + 1 :] != root[i]]
-            for j in np.unique(root[other[may(np.int64(rows[i]), other)] - rows[0]]):
-                left.append([rows[i]])
-                right.append([j])
+    bounds = np.flatnonzero(np.diff(group)) + 1
+    for lo, hi in zip([0, *bounds], [*bounds, len(group)], strict=True):
+        buckets = min((len(x) for x in counts[lo:hi]), default=1)
+        table = np.array([folded(x, buckets) for x in counts[lo:hi]])
+        size, root = n[lo:hi], np.arange(hi - lo)
+        for i in range(hi - lo - 1):
+            other = i + 1 + np.flatnonzero(root[i + 1 :] != root[i])
+            apart = np.abs(table[other] - table[i]).sum(1)
+            for j in np.unique(root[other[apart * (100 + similar) <= (100 - similar) * (size[other] + size[i])]]):
+                left.append(lo + i)
+                right.append(lo + j)
                 root[root == j] = root[i]
-    return np.concatenate([*left, []]).astype(int), np.concatenate([*right, []]).astype(int)
+    return left, right
 
 
 class Region:
@@ -240,7 +243,7 @@ def join(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR, limit: in
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("group")
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int16).reshape(-1, BUCKETS)
+        counts = [np.frombuffer(x, np.int16) for x in table["counts"].to_pylist()]
         node = table["node"].to_numpy()
         u, v = close_pairs(table["group"].to_numpy(), table["n"].to_numpy(), counts, similar)
         return pa.table({"u": node[u], "v": node[v]})

@@ -82,7 +82,7 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     the run's passages start at ``start`` to ``start + n - 1``. Runs may overlap or repeat.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
 
     def cut(batch: pa.RecordBatch) -> dict:
         anchor, content, rows, start, n = spans(*W.text_bytes(batch.column(1)), length)
@@ -90,14 +90,16 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     order = Window.partitionBy("anchor").orderBy("content", "doc_id", "start")
     all_ = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    found = per_batch(docs, f"anchor long, content long, doc_id {kind}, start int, n int", cut)
+    found = per_batch(texts, f"anchor long, content long, doc_id {kind}, start int, n int", cut)
     found = found.withColumn("again", F.coalesce(F.lag("content").over(order) == F.col("content"), F.lit(False)))
     found = found.withColumn("mixed", F.first("content").over(all_) != F.last("content").over(all_))
     found = materialize(found.where("again or mixed").select("doc_id", "start", "n", "again"))
 
     def passages(batch: pa.RecordBatch) -> dict:
         hashes, rows, starts = [], [], []
-        for k, (text, marks) in enumerate(zip(batch.column(1), batch.column(2), strict=True)):
+        for k, (text, marks) in enumerate(zip(batch.column("text"), batch.column("repeated_runs"), strict=True)):
+            if not marks.is_valid:
+                continue
             data = np.frombuffer(text.as_py().encode(), np.uint8)
             at = np.concatenate([np.arange(m["start"], m["start"] + m["n"]) for m in marks.as_py()])
             for lo in range(0, len(data), W.PIECE - length):
@@ -106,10 +108,11 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 starts.append(own)
                 rows.append(np.full(len(own), k))
         join = lambda x, kind: np.concatenate(x) if x else np.zeros(0, kind)
-        return {"content": join(hashes, np.uint64).view(np.int64), "doc_id": batch.column(0).take(pa.array(join(rows, np.int64))), "start": join(starts, np.int64)}
+        return {"content": join(hashes, np.uint64).view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(join(rows, np.int64))), "start": join(starts, np.int64)}
 
-    listed = found.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
-    single = per_batch(docs.join(listed, "doc_id").select("doc_id", "text", "marks"), f"content long, doc_id {kind}, start int", passages)
+    listed = found.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeated_runs"))
+    # All columns and rows, as in ``remove``, so that Spark shuffles the texts once for both.
+    single = per_batch(docs.join(listed, "doc_id", "left"), f"content long, doc_id {kind}, start int", passages)
     later = F.row_number().over(Window.partitionBy("content").orderBy("doc_id", "start")) > 1
     single = single.withColumn("later", later).where("later").select("doc_id", "start", F.lit(1).alias("n"))
     return found.where("again").select("doc_id", "start", "n").union(single)

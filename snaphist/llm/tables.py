@@ -21,7 +21,7 @@ def remainder(key: Column | str, by: int) -> Column:
 
 
 #: Bytes that a function gets to see at a time; it may need many times that while it works.
-PART_BYTES = 6_000_000
+PART_BYTES = 3_000_000
 
 
 def parts(batch: pa.RecordBatch | pa.Array) -> Iterator:
@@ -47,5 +47,7 @@ def per_batch(df: DataFrame, schema: str, fn: Callable[[pa.RecordBatch], dict])
             made = fn(batch)
             table = pa.table([pa.array(made[f.name], f.type) if not isinstance(made[f.name], pa.Array | pa.ChunkedArray) else made[f.name].cast(f.type) for f in arrow], schema=arrow)
             yield from table.to_batches(max_chunksize=50_000)
+            del made, table
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
