@@ -1,6 +1,6 @@
 """Approximate aggregates for planning: distinct cars, price quantiles and hot marks.
 
-All three are mergeable sketches (HyperLogLog++, a quantile summary) or plain counts
+All three are mergeable sketches (HyperLogLog, a quantile summary) or plain counts
 combined map-side, so they cost one pass and a small shuffle however skewed the data.
 """
 
@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from snaphist.functions.dates import month_start
 
 
-def distinct_cars_monthly(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_cars_monthly(rows: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct cars per mark and month of collection.
 
-    HyperLogLog++ with 1% relative standard deviation; it keeps exact counts while the
-    sketch is sparse, so small groups are exact.
+    A HyperLogLog sketch of ``2 ** precision`` registers: under 1% standard error. It lists
+    the values of small groups themselves, so those are exact.
     """
     return (
         rows.where(F.col("mark").isNotNull())
         .groupBy("mark", month_start(F.col("collected_at")).alias("month"))
-        .agg(F.approx_count_distinct("id", rsd).alias("cars"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", precision)).alias("cars"))
     )
 
 

@@ -6,49 +6,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snaphist.operators.reports import monthly_dynamics, report_order
 from snaphist.plans.context import Inputs
+from snaphist.schemas import TABLES
 from snaphist.sinks.warehouse import Warehouse
 
-# Column definitions of the warehouse tables.
-CAR_DIM_DDL = (
-    "car_sk BIGINT, mark STRING, model STRING, engine_volume STRING, "
-    "year_of_manufacture INT, last_modified TIMESTAMP_NTZ"
-)
-PRICE_HISTORY_DDL = (
-    "sk BIGINT, car_sk BIGINT, price_foreign DECIMAL(14,2), currency_code_foreign STRING, "
-    "price_rub DECIMAL(30,12), ex_rate DECIMAL(15,10), effective_from TIMESTAMP_NTZ, "
-    "effective_to TIMESTAMP_NTZ, is_current BOOLEAN, source_filename STRING, load_ts TIMESTAMP_NTZ"
-)
-
-# The monthly report as a view: one row per car and month of version start, ordered by
-# car and month; the car key groups but is not shown.
-CAR_PRICE_DYNAMICS_VIEW = """
-CREATE OR REPLACE TEMP VIEW car_price_dynamics AS
-WITH monthly_data AS (
-  SELECT f.car_sk, d.mark, d.model, d.year_of_manufacture,
-         CAST(date_trunc('MONTH', f.effective_from) AS TIMESTAMP_NTZ) AS month,
-         f.price_rub
-  FROM price_history f
-  JOIN car_dim d ON d.car_sk = f.car_sk
-)
-SELECT mark, model, year_of_manufacture, month,
-       avg(price_rub) AS avg_price,
-       min(price_rub) AS min_price,
-       max(price_rub) AS max_price,
-       max(price_rub) - min(price_rub) AS price_range
-FROM monthly_data
-GROUP BY car_sk, mark, model, year_of_manufacture, month
-ORDER BY car_sk, month
-"""
+def columns_of(table: str) -> str:
+    """Column definitions of a warehouse table, from its schema."""
+    return ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in TABLES[table].fields)
 
 
 def create_tables(spark: SparkSession, location: str, database: str | None = None) -> None:
     """Create the dimension and history as Parquet tables at ``location`` if absent."""
     prefix = f"{database}." if database else ""
     root = location.rstrip("/")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}car_dim ({CAR_DIM_DDL}) USING parquet LOCATION '{root}/car_dim'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}car_dim ({columns_of("car_dim")}) USING parquet LOCATION '{root}/car_dim'")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {prefix}price_history ({PRICE_HISTORY_DDL}) USING parquet LOCATION '{root}/price_history'"
+        f"CREATE TABLE IF NOT EXISTS {prefix}price_history ({columns_of("price_history")}) USING parquet LOCATION '{root}/price_history'"
     )
 
 
@@ -56,7 +30,7 @@ def register_views(spark: SparkSession, dim: DataFrame, history: DataFrame) -> N
     """Expose the dimension, the history and the report view to SQL in this session."""
     dim.createOrReplaceTempView("car_dim")
     history.createOrReplaceTempView("price_history")
-    spark.sql(CAR_PRICE_DYNAMICS_VIEW)
+    report_order(monthly_dynamics(history, dim)).createOrReplaceTempView("car_price_dynamics")
 
 
 def register_warehouse(spark: SparkSession, warehouse: Warehouse) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from snaphist.operators.listings import apply_changes, distinct_changes
 from snaphist.schemas import CAR_LISTINGS, LISTING_CHANGES
 from snaphist.sinks.state import StateStore
+from snaphist.streaming.loads import ANY_AGE
 
 _APPLIED = T.StructType([T.StructField("change_id", T.LongType())])
 _CEILING = T.StructType([T.StructField("ceiling", T.LongType())])
@@ -46,9 +47,10 @@ def seed(state: StateStore, table: DataFrame) -> None:
 
 
 def apply_batch(state: StateStore, changes: DataFrame, batch_id: int, flush: bool = False, buckets: int = 64) -> None:
-    """Add a micro-batch of changes and apply every day that is now complete."""
-    if batch_id <= state.last_batch() and not flush:
-        return
+    """Add a micro-batch of changes and apply every day that is now complete.
+
+    Changes already applied are known by their ids, so a replayed batch changes nothing.
+    """
     spark = changes.sparkSession
     applied = state.read("applied")
     pending = (
@@ -81,7 +83,7 @@ def apply_batch(state: StateStore, changes: DataFrame, batch_id: int, flush: boo
 
 def change_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The change feed folder as a stream of change rows."""
-    reader = spark.readStream.schema(LISTING_CHANGES)
+    reader = spark.readStream.option("maxFileAge", ANY_AGE).schema(LISTING_CHANGES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
