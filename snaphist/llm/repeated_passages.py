@@ -4,7 +4,9 @@ A passage is any string of ``length`` bytes. Each one is filed under its anchor,
 smallest hash among its short substrings, so equal passages share an anchor. Neighbouring
 passages mostly share one as well and form a span, and only spans are shuffled. A span
 whose whole content occurred before is a repeat as a whole. Where the spans at one anchor
-differ, a match begins or ends within them; only there are single passages compared.
+differ, a match may begin or end within them. There, neighbouring passages are checked
+together by the core that they all hold, and only those whose core occurs in another span
+are compared one by one.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ LENGTH = 100
 #: Bytes of the substrings among which anchors are chosen.
 ANCHOR = 32
 PLACE_BITS = np.uint64(20)
+#: Bits that ``cores`` keeps of each core's hash, and of the bytes before the anchor.
+CORE_BITS, ROOM_BITS = 12, 16
 
 
 def fixed_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -39,8 +43,17 @@ def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (width - done)], x[width - done :])
 
 
+def blocks(length: int) -> list[tuple[int, int]]:
+    """Up to four ranges of the number of bytes that a passage holds before its anchor."""
+    spare = length - min(ANCHOR, length)
+    step = spare // 4 + 1
+    return [(low, min(low + step - 1, spare)) for low in range(0, spare + 1, step)]
+
+
 def spans(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor, content hash, row, first passage's start in the row and number of passages."""
+    """Anchor, content hash, row, first passage's start in the row, number of passages and
+    cores: bits of the hash of each block's core, then the first passage's bytes before
+    the anchor."""
     out, size = [], min(ANCHOR, length)
     ends = offsets[1:]
     for lo in range(0, len(data), W.PIECE - length):
@@ -59,10 +72,16 @@ def spans(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
         first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         n = np.diff(np.append(first, len(whole)))
         begin = whole[first]
-        anchor = keys[(least[first] & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)]
-        out.append((anchor, W.range_hashes(part, begin, begin + n - 1 + length), rows[begin], begin + lo - offsets[rows[begin]], n))
+        end = begin + n - 1 + length
+        at = (least[first] & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
+        core = [(np.maximum(at - low, begin), np.minimum(at + length - high, end)) for low, high in blocks(length)]
+        content, *core = np.split(W.range_hashes(part, *map(np.concatenate, zip((begin, end), *core, strict=True))), len(core) + 1)
+        cores = (at - begin).astype(np.uint64)
+        for k, own in enumerate(core):
+            cores |= own >> np.uint64(64 - CORE_BITS) << np.uint64(ROOM_BITS + k * CORE_BITS)
+        out.append((keys[at], content, rows[begin], begin + lo - offsets[rows[begin]], n, cores))
     if not out:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     return tuple(map(np.concatenate, zip(*out, strict=True)))
 
 
@@ -75,6 +94,23 @@ def covered(n: int, marks: list, length: int) -> np.ndarray:
     return np.cumsum(step[:-1]) > 0
 
 
+def compared_runs(found: DataFrame, length: int) -> DataFrame:
+    """(doc_id, start, n, again): whole spans that occurred before, and of the others the
+    runs of passages whose core another span at the same anchor holds as well."""
+    room = F.col("cores").bitwiseAND((1 << ROOM_BITS) - 1).cast("int")
+    found, runs = found.withColumn("room", room), []
+    for k, (low, high) in enumerate(blocks(length)):
+        core = F.shiftrightunsigned("cores", ROOM_BITS + k * CORE_BITS).bitwiseAND((1 << CORE_BITS) - 1)
+        held = (F.col("room") >= low) & (F.col("room") - F.col("n") < high)
+        found = found.withColumn(f"core_{k}", F.when(~F.col("again") & held, core))
+        found = found.withColumn(f"alike_{k}", F.count(f"core_{k}").over(Window.partitionBy("anchor", f"core_{k}")) > 1)
+        most, least = F.least("room", F.lit(high)), F.greatest(F.col("room") - F.col("n") + 1, F.lit(low))
+        run = F.struct((F.col("start") + F.col("room") - most).alias("start"), (most - least + 1).alias("n"))
+        runs.append(F.when(F.col(f"alike_{k}"), run))
+    runs = F.when(F.col("again"), F.array(F.struct("start", "n"))).otherwise(F.array_compact(F.array(*runs)))
+    return found.select("doc_id", "again", F.inline(runs)).select("doc_id", "start", "n", "again")
+
+
 def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, n): runs of passages that also start earlier.
 
@@ -85,15 +121,15 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
 
     def cut(batch: pa.RecordBatch) -> dict:
-        anchor, content, rows, start, n = spans(*W.text_bytes(batch.column(1)), length)
-        return {"anchor": anchor.view(np.int64), "content": content.view(np.int64), "doc_id": batch.column(0).take(pa.array(rows)), "start": start, "n": n}
+        anchor, content, rows, start, n, cores = spans(*W.text_bytes(batch.column(1)), length)
+        return {"anchor": anchor.view(np.int64), "content": content.view(np.int64), "doc_id": batch.column(0).take(pa.array(rows)), "start": start, "n": n, "cores": cores.view(np.int64)}
 
     order = Window.partitionBy("anchor").orderBy("content", "doc_id", "start")
     all_ = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    found = per_batch(texts, f"anchor long, content long, doc_id {kind}, start int, n int", cut)
+    found = per_batch(texts, f"anchor long, content long, doc_id {kind}, start int, n int, cores long", cut)
     found = found.withColumn("again", F.coalesce(F.lag("content").over(order) == F.col("content"), F.lit(False)))
     found = found.withColumn("mixed", F.first("content").over(all_) != F.last("content").over(all_))
-    found = materialize(found.where("again or mixed").select("doc_id", "start", "n", "again"))
+    found = materialize(compared_runs(found.where("again or mixed"), length))
 
     def passages(batch: pa.RecordBatch) -> dict:
         hashes, rows, starts = [], [], []
