@@ -90,11 +90,12 @@ def overlaps(history: DataFrame) -> DataFrame:
     w = Window.partitionBy("car_sk").orderBy("effective_from", "sk").rowsBetween(Window.unboundedPreceding, -1)
     # A version is "hit" when some earlier-starting version of the car ends after it starts.
     hit = v.withColumn("_prev_end", F.max("end").over(w)).where(F.col("_prev_end") > F.col("effective_from"))
-    later = hit.select("car_sk", F.col("sk").alias("later_sk"), F.col("effective_from").alias("later_from"))
+    later = hit.select("car_sk", F.col("sk").alias("later_sk"), F.col("effective_from").alias("later_from"), F.col("end").alias("later_end"))
     earlier = v.alias("e")
     pairs = later.join(earlier, "car_sk").where(
         ((F.col("e.effective_from") < F.col("later_from")) | ((F.col("e.effective_from") == F.col("later_from")) & (F.col("e.sk") < F.col("later_sk"))))
         & (F.col("e.end") > F.col("later_from"))
+        & (F.col("later_end") > F.col("later_from"))
     )
     return pairs.select(
         F.lit("overlap").alias("kind"),

@@ -8,7 +8,9 @@ Merge rules for a full snapshot loaded at time T:
 * an open version whose tracked values (foreign price, currency, rouble price, rate)
   equal the snapshot's is left alone, keeping its ``source_filename``;
 * an open version whose tracked values differ is closed at T and a new one opens at T;
-* an open version of a car absent from the snapshot is closed at T.
+* an open version of a car absent from the snapshot is closed at T;
+* of several open versions of one car (a damaged history), the one with the smallest key
+  that equals the snapshot stays and the others are closed, so one is left open.
 
 Intervals are half-open ``[effective_from, effective_to)``; an open version has a null
 ``effective_to`` and ``is_current`` true. Closing leaves ``load_ts`` alone.
@@ -107,7 +109,8 @@ def compare_with_open(history: DataFrame, batch: DataFrame) -> DataFrame:
     ``batch`` has ``car_sk`` and the tracked columns. The result has one row per open
     version or unmatched batch car, with the old row in ``o`` and the batch values in
     ``b``, and ``kind``: ``new`` (no open version), ``changed``, ``unchanged`` or
-    ``removed`` (open version, car absent).
+    ``removed`` (open version, car absent). ``leads`` is true on one row per car: the
+    version that stays, if one equals the batch.
     """
     o = open_versions(history).select("car_sk", F.struct(*HISTORY_COLUMNS).alias("o"))
     b = batch.select("car_sk", F.struct(*TRACKED).alias("b"))
@@ -119,7 +122,14 @@ def compare_with_open(history: DataFrame, batch: DataFrame) -> DataFrame:
         .when(differs, F.lit("changed"))
         .otherwise(F.lit("unchanged"))
     )
-    return j.withColumn("kind", kind)
+    # The join has dealt the rows by car already, so ranking them adds no shuffle.
+    rank = F.row_number().over(Window.partitionBy("car_sk").orderBy(F.col("kind") != "unchanged", "o.sk"))
+    return j.withColumn("kind", kind).withColumn("leads", rank == 1)
+
+
+def opens_version(compared: DataFrame) -> DataFrame:
+    """The rows of ``compare_with_open`` whose car needs a new version, one per car."""
+    return compared.where((F.col("kind") == "new") | ((F.col("kind") == "changed") & F.col("leads")))
 
 
 def close_rows(compared: DataFrame, kinds: tuple[str, ...], load_ts) -> DataFrame:
@@ -137,7 +147,7 @@ def close_rows(compared: DataFrame, kinds: tuple[str, ...], load_ts) -> DataFram
 def opened_rows(compared: DataFrame, load_ts, source_filename: str, base_sk: int, buckets: int = 64) -> DataFrame:
     """New versions for new and changed cars, keyed above ``base_sk``."""
     t = F.lit(load_ts).cast(TS)
-    rows = compared.where(F.col("kind").isin("new", "changed")).select(
+    rows = opens_version(compared).select(
         "car_sk",
         "b.*",
         t.alias("effective_from"),
@@ -161,8 +171,9 @@ def merge_snapshot(
     open versions meet the batch, in one shuffle of each side on ``car_sk``.
     """
     compared = materialize(compare_with_open(open_versions_, batch))
-    kept = compared.where(F.col("kind") == "unchanged").select("o.*").select(*HISTORY_COLUMNS)
-    closed_now = close_rows(compared, ("changed", "removed"), load_ts)
+    stays = (F.col("kind") == "unchanged") & F.col("leads")
+    kept = compared.where(stays).select("o.*").select(*HISTORY_COLUMNS)
+    closed_now = close_rows(compared.where(~stays), ("changed", "removed", "unchanged"), load_ts)
     opened = opened_rows(compared, load_ts, source_filename, base_sk, buckets)
     return closed_now.unionByName(kept).unionByName(opened), compared
 
@@ -195,7 +206,10 @@ def version_runs(history: DataFrame, batches: DataFrame, n_loads: int) -> DataFr
         "car_sk", "seq", *TRACKED, *[F.lit(None).cast(history.schema[c].dataType).alias(c) for c in extra]
     )
     rows = current.unionByName(incoming)
-    w = Window.partitionBy("car_sk").orderBy("seq", "sk")
+    # Of several open versions, the one that the first load continues has to come last.
+    first_load = F.max(F.when(F.col("seq") == 1, F.struct(*TRACKED))).over(Window.partitionBy("car_sk"))
+    rows = rows.withColumn("_continued", (F.col("seq") == 0) & F.struct(*TRACKED).eqNullSafe(first_load))
+    w = Window.partitionBy("car_sk").orderBy("seq", "_continued", F.col("sk").desc())
     prev_seq = F.lag("seq").over(w)
     next_seq = F.lead("seq").over(w)
     changed = any_differs([F.col(c) for c in TRACKED], [F.lag(c).over(w) for c in TRACKED])
@@ -208,7 +222,7 @@ def version_runs(history: DataFrame, batches: DataFrame, n_loads: int) -> DataFr
         .otherwise(F.lit("unchanged"))
     )
     removed_at = F.when(
-        (F.col("seq") < n_loads) & (next_seq.isNull() | (next_seq != F.col("seq") + 1)), F.col("seq") + 1
+        (F.col("seq") < n_loads) & (next_seq.isNull() | (next_seq > F.col("seq") + 1)), F.col("seq") + 1
     )
     marked = rows.select(
         "*",

@@ -228,10 +228,9 @@ def snapshot_batch(inp: Inputs, source_filename: str | None = None, newest_by_na
 
 
 def _first_batch(spark: SparkSession, root: str) -> tuple[Inputs, Batch]:
-    """The first snapshot as the merge would see it; the per-step views describe the
-    comparison even for a snapshot that validation would stop."""
+    """The first snapshot as the merge sees it; fails if validation rejects it."""
     inp = Inputs(spark, root)
-    return inp, snapshot_batch(inp, require_valid=False)
+    return inp, snapshot_batch(inp)
 
 
 def scd2_merge(spark: SparkSession, root: str, source_filename: str | None = None) -> DataFrame:
@@ -286,7 +285,7 @@ def new_versions(spark: SparkSession, root: str) -> DataFrame:
     """Cars of the first snapshot that need a new version, and why."""
     inp, batch = _first_batch(spark, root)
     hist = inp.table("price_history")
-    cmp = H.compare_with_open(hist, batch.rows).where(F.col("kind").isin("new", "changed"))
+    cmp = H.opens_version(H.compare_with_open(hist, batch.rows))
     known = hist.select("car_sk").distinct().withColumn("_known", F.lit(True))
     out = cmp.join(known, "car_sk", "left")
     change_type = (
@@ -374,7 +373,8 @@ def load_snapshot(inp: Inputs, warehouse: Warehouse, source_filename: str, load_
         "load_ts",
     )
     counts = {r["kind"]: r["count"] for r in compared.groupBy("kind").count().collect()}
-    if counts.get("new", 0) + counts.get("changed", 0) + counts.get("removed", 0) == 0:
+    surplus = compared.where("kind = 'unchanged' and not leads").limit(1).count()
+    if counts.get("new", 0) + counts.get("changed", 0) + counts.get("removed", 0) + surplus == 0:
         return {"source_filename": source_filename, "counts": counts, "load_no": None}
     load_no = warehouse.commit(
         H.new_dimension_rows(first, dim), changed, {"job": "load", "source_filename": source_filename, "counts": counts}

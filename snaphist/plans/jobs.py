@@ -31,10 +31,10 @@ def landed_inputs(spark: SparkSession, landing: str, rates: str, names: list[str
     documents. With ``names`` only those files are read (by path, so a growing landing
     folder is never scanned whole)."""
     if names is None:
-        rows = read_snapshot_files(spark, landing)
+        rows = read_snapshot_files(spark, landing, multiline=True)
     else:
         paths = [f"{landing.rstrip('/')}/{n}" for n in names]
-        rows = read_snapshot_files(spark, paths[0]) if len(paths) == 1 else read_snapshot_files(spark, landing).where(F.col("source_filename").isin(names))
+        rows = read_snapshot_files(spark, paths[0], multiline=True) if len(paths) == 1 else read_snapshot_files(spark, landing, multiline=True).where(F.col("source_filename").isin(names))
     docs = spark.read.schema(RATE_DOCUMENTS).parquet(rates)
     return Inputs(spark, "", rate_day=rate_day).with_table("car_snapshot_rows", rows).with_table("rate_documents", docs)
 

@@ -102,3 +102,29 @@ def test_reordered_header_fails_the_read(spark, tmp_path):
     path.write_text("mark,id,model,engine_volume,year_of_manufacture,currency,price,collected_at\nA,1,M,2.0,2021,USD,100,2024-01-31 23:00:00.000001\n")
     with pytest.raises(Exception, match="(?i)header|schema"):
         read_snapshot_files(spark, str(tmp_path)).collect()
+
+
+def test_exported_snapshots_are_loaded(spark, tmp_path):
+    """An exported snapshot feeds the nightly load, the backfill and the stream, and its
+    text keeps quotes and line breaks."""
+    from datetime import date
+
+    from snaphist.plans.files import export_snapshot
+    from snaphist.schemas import CAR_LISTINGS
+    from snaphist.sinks.warehouse import Warehouse
+    from snaphist.streaming.loads import run_incremental_load
+
+    landing, rates, cars = (str(tmp_path / n) for n in ("landing", "rates", "cars"))
+    _rates(spark, rates, [(date(2024, 1, 31), "90")])
+    models = {i: f'Line {i}\nof "two", O\'Model' for i in range(6)}
+    rows = [(i, "Модель", m, Decimal("2.0"), 2021, "USD", Decimal(100 + i)) for i, m in models.items()]
+    spark.createDataFrame(rows, CAR_LISTINGS).repartition(3).write.parquet(cars)
+    name = export_snapshot(spark, cars, landing, datetime(2024, 1, 31, 23, 0, 0, 7))
+    jobs.nightly_load(spark, landing, rates, str(tmp_path / "nightly"))
+    jobs.backfill(spark, landing, rates, str(tmp_path / "backlog"))
+    run_incremental_load(spark, landing, rates, Warehouse(spark, str(tmp_path / "stream")), str(tmp_path / "progress"))
+    for warehouse in ("nightly", "backlog", "stream"):
+        dim, hist = jobs.open_warehouse(spark, str(tmp_path / warehouse)).read()
+        assert {r["car_sk"]: r["model"] for r in dim.collect()} == models
+        got = {r["car_sk"]: (r["price_rub"], r["source_filename"]) for r in hist.collect()}
+        assert got == {i: (Decimal(90 * (100 + i)), name) for i in models}
