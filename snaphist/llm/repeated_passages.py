@@ -22,7 +22,7 @@ from snaphist.operators.common import materialize
 
 LENGTH = 100
 #: Bytes of the substrings among which anchors are chosen.
-ANCHOR = 32
+ANCHOR = 24
 PLACE_BITS = np.uint64(20)
 #: Bits that ``cores`` keeps of each core's hash, and of the bytes before the anchor.
 CORE_BITS, ROOM_BITS = 12, 16
