@@ -3,7 +3,8 @@
 A passage is any string of ``length`` bytes. Each one is filed under its anchor, the
 smallest hash among its short substrings, so equal passages share an anchor. Neighbouring
 passages mostly share one as well and form a span, and only spans are shuffled. A span
-whose whole content occurred before is a repeat as a whole. Where the spans at one anchor
+whose whole content occurred before is a repeat as a whole; those that occurred before in
+the same batch of texts are found there, which keeps very common passages apart. Where the spans at one anchor
 differ, a match may begin or end within them. There, neighbouring passages are checked
 together by the core that they all hold, and only those whose core occurs in another span
 are compared one by one.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +87,23 @@ def spans(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     return tuple(map(np.concatenate, zip(*out, strict=True)))
 
 
+def merge_known(doc_id: pa.Array, content: np.ndarray, rows: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Find the spans that equal an earlier one of the same batch, and join neighbours.
+
+    Returns which spans to keep, which of these are known to repeat, and how many passages
+    each now has. However common a span is, a batch leaves one of it to compare.
+    """
+    if not len(content):
+        return np.zeros(0, np.int64), np.zeros(0, bool), n
+    place = pc.rank(doc_id, tiebreaker="dense").to_numpy()[rows]
+    order = np.lexsort((start, place, content))
+    known = np.zeros(len(content), bool)
+    known[order[1:][content[order[1:]] == content[order[:-1]]]] = True
+    joined = known[1:] & known[:-1] & (rows[1:] == rows[:-1])
+    kept = np.flatnonzero(np.concatenate([[True], ~joined]))
+    return kept, known[kept], np.add.reduceat(n, kept)
+
+
 def covered(n: int, marks: list, length: int) -> np.ndarray:
     """Which of ``n`` bytes lie in a marked passage."""
     step = np.zeros(n + 1, np.int32)
@@ -122,12 +141,22 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def cut(batch: pa.RecordBatch) -> dict:
         anchor, content, rows, start, n, cores = spans(*W.text_bytes(batch.column(1)), length)
-        return {"anchor": anchor.view(np.int64), "content": content.view(np.int64), "doc_id": batch.column(0).take(pa.array(rows)), "start": start, "n": n, "cores": cores.view(np.int64)}
+        kept, known, n = merge_known(batch.column(0), content, rows, start, n)
+        return {
+            "anchor": anchor[kept].view(np.int64),
+            "content": pa.array(content[kept].view(np.int64), mask=known),
+            "doc_id": batch.column(0).take(pa.array(rows[kept])),
+            "start": start[kept],
+            "n": n,
+            "cores": np.where(known, 0, cores[kept].view(np.int64)),
+        }
 
     order = Window.partitionBy("anchor").orderBy("content", "doc_id", "start")
     all_ = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     found = per_batch(texts, f"anchor long, content long, doc_id {kind}, start int, n int, cores long", cut)
-    found = found.withColumn("again", F.coalesce(F.lag("content").over(order) == F.col("content"), F.lit(False)))
+    # A span without content is known to repeat and has nothing to be compared with: deal it anywhere.
+    found = found.withColumn("anchor", F.when(F.col("content").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor")))
+    found = found.withColumn("again", F.col("content").isNull() | F.coalesce(F.lag("content").over(order) == F.col("content"), F.lit(False)))
     found = found.withColumn("mixed", F.first("content").over(all_) != F.last("content").over(all_))
     found = materialize(compared_runs(found.where("again or mixed"), length))
 
