@@ -19,7 +19,7 @@ from snaphist.operators import rates as R
 from snaphist.operators.common import BROADCAST_MAX_ROWS, broadcast_if_small
 from snaphist.operators.snapshots import validate_snapshots
 from snaphist.operators.snapshots import REQUIRED
-from snaphist.sources.tables import read_table, spread
+from snaphist.sources.tables import read_table
 
 CATALOG_SCHEMA = T.StructType(
     [
@@ -90,15 +90,14 @@ class Inputs:
         """Snapshot rows with ``rate_date``, ``ex_rate``, ``price_value`` and ``rub``.
 
         Only the columns pricing needs travel on (file, id, currency, price text, a flag
-        for missing required values, and ``extra``). When the scan cannot split, these
-        narrow rows are dealt over all cores before the per-row parsing and joins.
+        for missing required values, and ``extra``).
         """
         src = self.snapshot_rows if rows is None else rows
         missing = F.lit(False)
         for c in REQUIRED:
             missing = missing | F.col(c).isNull()
         narrow = src.select("source_filename", "id", "currency", "price", *extra, missing.alias("missing_required"))
-        return R.convert(R.attach_rates(spread(narrow), self.files_small, self.rates_small, checked=True))
+        return R.convert(R.attach_rates(narrow, self.files_small, self.rates_small, checked=True))
 
     def validate(self, names: list[str] | None = None) -> DataFrame:
         """Per-file validation (of all files, or only of ``names``, whose filter reaches

@@ -15,7 +15,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from snaphist.sinks.log import read_log
 
 _LOG = T.StructType(
     [
@@ -34,11 +35,8 @@ class StateStore:
         self.schemas = schemas
 
     def _latest(self):
-        try:
-            log = self.spark.read.schema(_LOG).parquet(f"{self.root}/_log")
-        except AnalysisException:
-            return None
-        return log.orderBy(F.col("version").desc()).first()
+        log = read_log(self.spark, _LOG, f"{self.root}/_log")
+        return None if log is None else log.orderBy(F.col("version").desc()).first()
 
     def last_batch(self) -> int:
         latest = self._latest()
