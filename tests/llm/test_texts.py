@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from snaphist.llm import byte_bpe, decontamination, hidden_markov, jaccard_join, language_id, quality_ranking, repeated_passages, token_attribution, url_trust, weak_supervision
@@ -102,11 +103,33 @@ def test_edited_benchmark_items_are_found(spark, docs, texts):
         assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(900, 0), (901, 1)}
 
 
+def test_every_good_alignment_is_found_among_common_words(spark):
+    """Few different words, so that no part of an item is rare."""
+    rng = random.Random(6)
+    word = lambda: f"w{min(rng.randrange(40), rng.randrange(40))}"
+    items = [[word() for _ in range(rng.randint(3, 40))] for _ in range(30)]
+    texts = []
+    for k in range(300):
+        own = [w for w in items[k % 30] if rng.random() > 0.05]
+        for _ in range(rng.randrange(len(own) // 3 + 1)):
+            at = rng.randrange(len(own))
+            own[at : at + rng.randrange(2)] = [word()]
+        texts.append([word() for _ in range(rng.randrange(60))] + own + [word() for _ in range(rng.randrange(60))])
+    table = lambda rows, key: spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(rows)], f"{key} long, text string")
+    number = lambda words: np.array([int(w[1:]) for w in words])
+    want = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            score = decontamination.best_alignment(number(text), number(item))[0]
+            if score >= max(3, len(item) / 2):
+                want[d, i] = score / len(item)
+    got = {(r["doc_id"], r["item_id"]): r["score"] for r in decontamination.find(table(texts, "doc_id"), table(items, "item_id")).collect()}
+    assert got == want
+
+
 def test_forward_recursion_sums_all_paths():
     import itertools
 
-    import numpy as np
-
     model = hidden_markov.Model.first(np.array([0.2, 0.3, 0.5]), states=2)
     seen = np.array([0, 2, 1, 1, 2])
     total = sum(
