@@ -23,9 +23,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, and one of repeated rows."""
     joined = jaccard_join.join(docs, size=5, similar=80)
-    return docs.join(joined.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(joined.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -135,11 +135,14 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Earlier means in a smaller doc_id, or before in the same text. ``start`` counts bytes;
     the run's passages start at ``start`` to ``start + n - 1``. Runs may overlap or repeat.
+    A doc_id stands for one text: where its row occurs several times, the copies are not
+    compared with each other.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
 
     def cut(batch: pa.RecordBatch) -> dict:
+        batch = batch.take(pa.array(np.sort(np.unique(pc.rank(batch.column(0), tiebreaker="dense"), return_index=True)[1])))
         anchor, content, rows, start, n, cores = spans(*W.text_bytes(batch.column(1)), length)
         kept, known, n = merge_known(batch.column(0), content, rows, start, n)
         return {
@@ -156,7 +159,10 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     found = per_batch(texts, f"anchor long, content long, doc_id {kind}, start int, n int, cores long", cut)
     # A span without content is known to repeat and has nothing to be compared with: deal it anywhere.
     found = found.withColumn("anchor", F.when(F.col("content").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor")))
-    found = found.withColumn("again", F.col("content").isNull() | F.coalesce(F.lag("content").over(order) == F.col("content"), F.lit(False)))
+    before = lambda name: F.lag(name).over(order) == F.col(name)
+    # The span before may also be the same one, from another copy of the row.
+    again = before("content") & ~(before("doc_id") & before("start"))
+    found = found.withColumn("again", F.col("content").isNull() | F.coalesce(again, F.lit(False)))
     found = found.withColumn("mixed", F.first("content").over(all_) != F.last("content").over(all_))
     found = materialize(compared_runs(found.where("again or mixed"), length))
 
@@ -178,7 +184,7 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     listed = found.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeated_runs"))
     # All columns and rows, as in ``remove``, so that Spark shuffles the texts once for both.
     single = per_batch(docs.join(listed, "doc_id", "left"), f"content long, doc_id {kind}, start int", passages)
-    later = F.row_number().over(Window.partitionBy("content").orderBy("doc_id", "start")) > 1
+    later = F.rank().over(Window.partitionBy("content").orderBy("doc_id", "start")) > 1
     single = single.withColumn("later", later).where("later").select("doc_id", "start", F.lit(1).alias("n"))
     return found.where("again").select("doc_id", "start", "n").union(single)
 
@@ -188,7 +194,8 @@ def remove(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     n_removed and n_spans.
 
     Bytes that lie in any repeated passage go; n_spans counts the gaps. Passages are judged
-    on the texts as given, not on what is left of them. A null text counts as empty.
+    on the texts as given, not on what is left of them. A null text counts as empty. Rows
+    that occur several times (same doc_id and text) all keep what a single one would.
     """
     marks = repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeated_runs"))
 

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from snaphist.llm import byte_bpe, decontamination, hidden_markov, jaccard_join, language_id, quality_ranking, repeated_passages, token_attribution, url_trust, weak_supervision
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -78,6 +79,20 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert got == want
 
 
+def test_repeated_rows_keep_what_a_single_one_would(spark, docs):
+    kept = lambda rows: {(r["doc_id"], bytes(r["kept"])) for r in repeated_passages.remove(rows).select("doc_id", "passages_cut.*").collect()}
+    twice = docs.union(docs)
+    assert kept(twice) == kept(twice.coalesce(1)) == kept(docs)
+    assert repeated_passages.remove(twice).count() == 2 * docs.count()
+
+
+def test_corpus_keeps_one_of_repeated_rows(spark):
+    text = " ".join(f"word{k}" for k in range(50))
+    docs = spark.createDataFrame([(1, text, 400), (1, text, 400), (2, "another text", 12)], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.cut_repeats(spark, corpus_pipeline.keep_one_of_each(spark, docs, ""), "")
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(1, text), (2, "another text")]
+
+
 def test_tokens_round_trip_and_match_another_encoder(docs, texts):
     ranks = byte_bpe.read_ranks()
     other = token_attribution.Encoder.of(ranks)
