@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from snaphist.operators.common import materialize
 
-#: Share of a host's score that flows on, and steps that it flows.
-DAMPING, STEPS = 0.85, 8
+#: Share of a host's score that flows on.
+DAMPING = 0.85
+#: Scores flow until no host's changes by more than this share of it in STEPS steps.
+TOLERANCE, STEPS = 0.001, 4
 #: Distrust's share of all score above which a host is blocked.
 BLOCKED = 0.5
-LINK = r"""(?i)href\s*=\s*["']?\s*[a-z][a-z0-9+.-]*://([^/?#"'>\s]+)"""
+LINK = r"""(?i)href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'>\s]+)"""
 
 
 def lower_ascii(text: Column) -> Column:
@@ -54,24 +56,32 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
 def host_links(pages: DataFrame) -> DataFrame:
     """How many links lead from one host to another (source, target, n)."""
     target = F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))
-    found = pages.where("host <> '' and html like '%://%'").select(F.col("host").alias("source"), target.alias("target"))
+    found = pages.where("host <> '' and html like '%//%'").select(F.col("host").alias("source"), target.alias("target"))
     return found.withColumn("target", lower_ascii(F.col("target"))).where("source <> target").groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFrame:
+def flow_on(links: DataFrame, score: DataFrame, start: DataFrame) -> DataFrame:
+    """The scores one step later; ``start`` is what the seeds get anew in each."""
+    flow = links.join(score, links["source"] == score["host"]).select(F.col("target").alias("host"), (DAMPING * F.col("share") * F.col("score")).alias("score"))
+    return flow.union(start).groupBy("host").agg(F.sum("score").alias("score"))
+
+
+def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank (host, score) over ``links`` from ``seeds`` (host, weight).
 
     ``links`` has source, target and share: the part of the source's score that the
-    target gets. The scores sum to one at most.
+    target gets. The scores sum to one at most. Every host that links reach gets one.
     """
     total = seeds.agg(F.sum("weight")).first()[0]
-    start = materialize(seeds.select("host", (F.col("weight") / (total or 1)).alias("score")))
-    score = start
-    for step in range(steps):
-        flow = links.join(score, links["source"] == score["host"]).select(F.col("target").alias("host"), (DAMPING * F.col("share") * F.col("score")).alias("score"))
-        score = flow.union(start.select("host", (1 - DAMPING) * F.col("score"))).groupBy("host").agg(F.sum("score").alias("score"))
-        if step % 4 == 3:
-            score = materialize(score)
+    start = materialize(seeds.select("host", ((1 - DAMPING) * F.col("weight") / (total or 1)).alias("score")))
+    score, moving = start, True
+    while moving:
+        before = score.select("host", F.col("score").alias("before"))
+        for _ in range(STEPS):
+            score = flow_on(links, score, start)
+        score = materialize(score)
+        change = F.col("score") - F.coalesce("before", F.lit(0.0))
+        moving = not score.join(before, "host", "left").where(F.abs(change) > tolerance * F.col("score")).isEmpty()
     return score
 
 

@@ -174,6 +174,14 @@ def test_url_rules_and_links(spark):
     assert got[7] == ("bad.org", "/ok/1", "bad.org/ok/", "allow")
 
 
+def test_url_trust_reaches_hosts_many_links_away(spark):
+    """Each host links to the next one, the last to a blocked one, partly without a scheme."""
+    link = lambda k: f'<a href="{"http:" if k % 2 else ""}//h{k + 1}.org/">'
+    pages = spark.createDataFrame([(k, f"http://h{k}.org/", link(k)) for k in range(12)] + [(12, "http://h12.org/", "")], "page_id long, url string, html string")
+    got = url_trust.judge(pages, {"h12.org/": "block"}).collect()
+    assert [r["verdict"] for r in got] == ["block"] * 13
+
+
 def test_empty_tables_give_empty_results(empty):
     ranks = byte_bpe.read_ranks()
     pages = empty.selectExpr("doc_id page_id", "text url", "text html")
