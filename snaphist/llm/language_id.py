@@ -21,7 +21,7 @@ from snaphist.llm.tables import per_batch
 
 DIMENSIONS = 2048
 CENTROIDS = 4
-#: Texts of one language that are clustered at most.
+#: Different texts of one language that are clustered at most.
 MAX_TEXTS = 1000
 #: A training text's cosine is above this quantile's value for all but a few texts.
 REJECTED_SHARE = 0.005
@@ -100,17 +100,23 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.log((n[0] + 1) / (n[1:] + 1)).astype(np.float32) + 0.01
 
 
+def sample(docs: DataFrame, size: int = MAX_TEXTS) -> DataFrame:
+    """(lang, text) of at most ``size`` different texts of each language, picked by a hash."""
+    docs = docs.select("lang", "text", F.xxhash64("text").alias("place"))
+    order = Window.partitionBy("lang").orderBy("place")
+    picked = docs.select("lang", "place").distinct().withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= size)
+    return docs.join(F.broadcast(picked.drop("nth")), ["lang", "place"]).dropDuplicates(["lang", "place"]).select("lang", "text")
+
+
 def learn(docs: DataFrame) -> Languages:
     """Fit on the rows of ``docs`` (text, lang) where neither is null.
 
-    N-gram weights come from all these rows, centroids from at most MAX_TEXTS texts of
+    N-gram weights come from all these rows, centroids from at most MAX_TEXTS different texts of
     each language, picked by a hash of the text. Without rows every text is unknown.
     """
     docs = docs.select("lang", "text").dropna()
     weights = inverse_frequencies(docs)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    picked = docs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= MAX_TEXTS)
-    vectors = per_batch(picked.select("lang", "text"), "lang string, x binary", lambda b: {"lang": b.column(0), "x": [x.astype(np.float16).tobytes() for x in profiles(b.column(1))]}).toPandas()
+    vectors = per_batch(sample(docs), "lang string, x binary", lambda b: {"lang": b.column(0), "x": [x.astype(np.float16).tobytes() for x in profiles(b.column(1))]}).toPandas()
     names, centres, near = [], [], []
     for lang, part in sorted(vectors.groupby("lang")["x"], key=lambda kv: kv[0]):
         x = unit(np.stack([np.frombuffer(v, np.float16) for v in part]).astype(np.float32) * weights)

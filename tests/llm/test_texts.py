@@ -182,6 +182,13 @@ def test_url_trust_reaches_hosts_many_links_away(spark):
     assert [r["verdict"] for r in got] == ["block"] * 13
 
 
+def test_language_sample_holds_different_texts(spark):
+    docs = spark.createDataFrame([(lang, f"text {k % 10}") for k in range(60) for lang in "ab"], "lang string, text string")
+    for size, want in ((10, 10), (4, 4), (50, 10)):
+        found = [tuple(r) for r in language_id.sample(docs, size).collect()]
+        assert len(found) == len(set(found)) == 2 * want
+
+
 def test_empty_tables_give_empty_results(empty):
     ranks = byte_bpe.read_ranks()
     pages = empty.selectExpr("doc_id page_id", "text url", "text html")
