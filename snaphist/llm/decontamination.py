@@ -33,11 +33,16 @@ HITS = 500_000
 
 #: Only letters, digits and bytes beyond ASCII make up words here.
 PLAIN = np.where(np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz0123456789")) | (np.arange(256) > 0x7F), np.arange(256), 0x20).astype(np.uint8)
+#: Characters of scripts that put no spaces between words. Each counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash and row of every word, without regard to case and punctuation."""
-    data, offsets = W.text_bytes(pc.utf8_lower(texts))
+    texts = pc.utf8_lower(texts)
+    data, offsets = W.text_bytes(texts)
+    if (data >= 0xE0).any():  # the first byte of all these characters
+        data, offsets = W.text_bytes(pc.replace_substring_regex(texts.cast(pa.large_string()), UNSPACED, r" \1 "))
     return W.words(PLAIN[data], offsets, fold=False)[:2]
 
 
@@ -147,7 +152,8 @@ def find(docs: DataFrame, items: DataFrame, similar: float = SIMILAR, block: int
     """doc_id, item_id, score and last_word: one row for each item found in each text.
 
     ``score`` is the share of the item's words that the best alignment keeps, ``last_word``
-    the place in the text where it ends. Every text with a score of at least ``similar``
+    the place in the text where it ends. In scripts without spaces, such as Chinese or
+    Thai, each character is a word. Every text with a score of at least ``similar``
     is found. The items are searched block by block, each in one pass over all texts. Null
     texts and items hold nothing; fewer than three words cannot be told from ordinary
     prose, so that many always have to be kept.

@@ -189,6 +189,15 @@ def test_language_sample_holds_different_texts(spark):
         assert len(found) == len(set(found)) == 2 * want
 
 
+def test_benchmark_items_without_spaces_are_found(spark):
+    """The sentences are made up for the test."""
+    items = ["春天的早晨小鸟在河边的树上唱歌", "แมวสีดำนอนอยู่บนหลังคาบ้าน"]
+    texts = [f"前面的话{items[0].replace('小鸟', '老鸟')}后面的话", f"ก่อน{items[1]}หลัง", "河边没有人"]
+    table = lambda rows, key: spark.createDataFrame(list(enumerate(rows)), f"{key} long, text string")
+    found = decontamination.find(table(texts, "doc_id"), table(items, "item_id")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1)}
+
+
 def test_empty_tables_give_empty_results(empty):
     ranks = byte_bpe.read_ranks()
     pages = empty.selectExpr("doc_id page_id", "text url", "text html")
