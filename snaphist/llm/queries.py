@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaphist.llm import byte_bpe, decontamination, hidden_markov, jaccard_join, language_id, quality_ranking, repeated_passages, token_attribution, url_trust, weak_supervision
+from snaphist.llm import byte_bpe, decontamination, hidden_markov, jaccard_join, language_id, personal_data, quality_ranking, repeated_passages, token_attribution, url_trust, weak_supervision
 from snaphist.llm.tables import read, remainder
 
 
@@ -79,3 +79,14 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
     scored = hidden_markov.score(docs, "not held_out")
     return scored.withColumn("held_out", held_out).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of the certain spans, and all spans."""
+    found = personal_data.find(read(spark, folder, "documents"))
+    certain = F.filter("found", lambda s: s["certain"])
+    kind_of = F.transform(certain, lambda s: s["kind"])
+    counts = [(F.size(certain) - F.size(F.array_remove(kind_of, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select("doc_id", *counts, F.sha2(written(certain), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
