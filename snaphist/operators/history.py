@@ -195,8 +195,9 @@ def version_runs(history: DataFrame, batches: DataFrame, n_loads: int) -> DataFr
     gap (absence from a load) or when a tracked value changes. A running sum of starts
     numbers the versions (``grp``).
 
-    Also adds per-row events: ``kind`` (new, changed, unchanged; null for ``seq`` 0) and
-    ``removed_at`` (the load at which the car went missing, if it did).
+    Also adds per-row events: ``kind`` (new, changed, unchanged; null for ``seq`` 0, or
+    ``surplus`` for all but the last of several open versions) and ``removed_at`` (the load
+    at which the car went missing, if it did).
     """
     extra = ["sk", "effective_from", "source_filename", "load_ts"]
     current = open_versions(history).select(
@@ -216,7 +217,7 @@ def version_runs(history: DataFrame, batches: DataFrame, n_loads: int) -> DataFr
     present_before = prev_seq.isNotNull() & (prev_seq == F.col("seq") - 1)
     start = (F.col("seq") == 0) | ~present_before | changed
     kind = (
-        F.when(F.col("seq") == 0, F.lit(None).cast("string"))
+        F.when(F.col("seq") == 0, F.when(next_seq == 0, F.lit("surplus")))
         .when(~present_before, F.lit("new"))
         .when(changed, F.lit("changed"))
         .otherwise(F.lit("unchanged"))
@@ -236,6 +237,40 @@ def version_runs(history: DataFrame, batches: DataFrame, n_loads: int) -> DataFr
     return marked.withColumn("grp", F.sum("_start").over(running))
 
 
+def version_table(history: DataFrame, batches: DataFrame, n_loads: int) -> DataFrame:
+    """The versions that open versions and ``n_loads`` full snapshots give: car, first and
+    last load (``start_seq`` 0: open before), what began it (``kind``) and its values ``v``.
+
+    The aggregate groups by (car_sk, grp) on data already partitioned by car_sk, so it adds
+    no shuffle. The table is computed once, for the history, its keys and the counts.
+    """
+    first = F.min_by(F.struct(*TRACKED, "sk", "effective_from", "source_filename", "load_ts"), "seq")
+    return materialize(
+        version_runs(history, batches, n_loads).groupBy("car_sk", "grp").agg(
+            F.min("seq").alias("start_seq"), F.max("seq").alias("end_seq"), F.min_by("kind", "seq").alias("kind"), first.alias("v")
+        )
+    )
+
+
+def load_totals(versions: DataFrame, n_loads: int) -> list[dict[str, int]]:
+    """New, changed, unchanged and removed cars of each load, from ``version_table``.
+
+    Only counts by load reach the driver. A version that ends without one that begins at the
+    next load is a car removed there.
+    """
+    begun = F.struct(F.col("start_seq").alias("seq"), F.col("kind").alias("what"))
+    ended = F.struct(F.col("end_seq").alias("seq"), F.lit("ended").alias("what"))
+    events = versions.where("kind is null or kind <> 'surplus'").select(F.explode(F.array(begun, ended)).alias("e"))
+    n = {(r["seq"], r["what"]): r["count"] for r in events.groupBy("e.seq", "e.what").count().collect()}
+    on_sale, totals = n.get((0, None), 0), []
+    for seq in range(1, n_loads + 1):
+        new, changed = n.get((seq, "new"), 0), n.get((seq, "changed"), 0)
+        removed = n.get((seq - 1, "ended"), 0) - changed
+        totals.append({"new": new, "changed": changed, "unchanged": on_sale - changed - removed, "removed": removed})
+        on_sale += new - removed
+    return totals
+
+
 def backfill(
     history: DataFrame,
     batches: DataFrame,
@@ -243,6 +278,7 @@ def backfill(
     n_loads: int,
     base_sk: int,
     buckets: int = 64,
+    versions: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``n_loads`` accepted full snapshots to the history in one job.
 
@@ -250,17 +286,11 @@ def backfill(
     next set of open versions (closed history is untouched; see ``next_history``).
     ``loads`` (one row per load: ``seq``, ``source_filename``, ``load_ts``) is small and
     broadcast. Equal to merging the snapshots one at a time with ``merge_snapshot``, but
-    the data is shuffled once, by car, instead of once per load.
+    the data is shuffled once, by car, instead of once per load. ``versions`` may hand over
+    the ``version_table`` of the same loads.
     """
-    runs = version_runs(history, batches, n_loads)
-    # The aggregate groups by (car_sk, grp) on data already partitioned by car_sk, so it
-    # adds no shuffle.
-    first = F.min_by(F.struct(*TRACKED, "sk", "effective_from", "source_filename", "load_ts"), "seq")
-    versions = runs.groupBy("car_sk", "grp").agg(
-        F.min("seq").alias("start_seq"), F.max("seq").alias("end_seq"), first.alias("v")
-    )
-    # Kept versions, new versions and the key offsets all read this table: compute it once.
-    versions = materialize(versions)
+    if versions is None:
+        versions = version_table(history, batches, n_loads)
     # One row per accepted load: bounded by the number of snapshot files.
     small = F.broadcast(loads.select("seq", "source_filename", "load_ts"))
     ends = small.select(F.col("seq").alias("_end_next"), F.col("load_ts").alias("_closed_at"))

@@ -66,6 +66,12 @@ class Inputs:
         is bounded by the calendar and every conversion reads it."""
         return R.build_rate_archive(self.table("rate_documents")).cache()
 
+    @cached_property
+    def landed(self) -> DataFrame:
+        """One row per snapshot file, without its rates; computed once."""
+        files = R.snapshot_files(self.snapshot_rows)
+        return self.spark.createDataFrame(files.collect(), files.schema)
+
     @cached_property
     def files(self) -> DataFrame:
         """One row per snapshot file with its rate date; computed once."""

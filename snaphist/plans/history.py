@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaphist.functions.dates import month_start
@@ -51,17 +51,16 @@ class Loads:
     n: int
     batches: DataFrame  # seq, car_sk, tracked values, load_ts
     raw: DataFrame  # seq, unconverted rows of the accepted snapshots, load_ts
+    names: list[str]
 
 
-def accepted_loads(inp: Inputs, skip: set[str] | None = None) -> Loads:
-    """Accepted snapshots in name order, loaded at their collection time; files named in
-    ``skip`` (for example stale ones) are left out."""
+def accepted_loads(inp: Inputs, names: list[str] | None = None) -> Loads:
+    """The accepted snapshots, loaded at their collection time: all of them in name order,
+    or those in ``names``, in that order."""
     spark = inp.spark
-    acc = [r for r in inp.accepted_files().select("source_filename", "collected_at").collect() if r[0] not in (skip or set())]
-    acc = sorted(acc, key=lambda r: r["source_filename"])
-    table = spark.createDataFrame(
-        [(i + 1, r["source_filename"], r["collected_at"]) for i, r in enumerate(acc)], LOADS_SCHEMA
-    )
+    times = {r[0]: r[1] for r in inp.accepted_files().select("source_filename", "collected_at").collect()}
+    names = sorted(times) if names is None else names
+    table = spark.createDataFrame([(i, name, times[name]) for i, name in enumerate(names, start=1)], LOADS_SCHEMA)
     # One row per accepted file: its size is known.
     rows = inp.priced().join(F.broadcast(table), "source_filename")
     batches = rows.select(
@@ -74,7 +73,7 @@ def accepted_loads(inp: Inputs, skip: set[str] | None = None) -> Loads:
         "load_ts",
     )
     raw = inp.snapshot_rows.join(F.broadcast(table), "source_filename")
-    return Loads(table, len(acc), batches, raw)
+    return Loads(table, len(names), batches, raw, names)
 
 
 def backfill_tables(inp: Inputs, dim: DataFrame, open_: DataFrame, max_sk: int, loads: Loads | None = None) -> tuple[DataFrame, DataFrame]:
@@ -99,13 +98,95 @@ def rejected_snapshots(inp: Inputs) -> DataFrame:
     return rejection_reason(inp.validation).where(~F.col("accepted"))
 
 
+@dataclass(frozen=True)
+class Arrival:
+    """A landed snapshot as the load finds it: valid or not, and compared with the greatest
+    file name that the history holds at that moment (``guard``)."""
+
+    source_filename: str
+    accepted: bool
+    guard: str | None
+
+    @property
+    def stale(self) -> bool:
+        return self.guard is not None and self.source_filename < self.guard
+
+    @property
+    def loaded(self) -> bool:
+        return self.accepted and not self.stale
+
+
+def arrivals(files: list[tuple[str, bool]], guard: str | None, opened: dict[str, bool]) -> list[Arrival]:
+    """The files (name, accepted) in arrival order, each with its guard.
+
+    Only a loaded file that opened a version puts its name into the history and so raises the
+    guard; a file that ``opened`` does not know is taken to open some.
+    """
+    out = []
+    for name, accepted in files:
+        out.append(Arrival(name, accepted, guard))
+        if out[-1].loaded and opened.get(name, True):
+            guard = name
+    return out
+
+
+@dataclass
+class Arrived:
+    """What loading the landed files one by one, in arrival order, comes to."""
+
+    files: list[Arrival]
+    loads: Loads
+    versions: DataFrame
+    totals: list[dict[str, int]]  # by load
+
+    def log(self, max_sk: int) -> list[dict]:
+        """One entry for each loaded file, for the warehouse's commit log."""
+        return load_log(self.loads.names, self.totals, max_sk)
+
+
+def load_log(names: list[str], totals: list[dict[str, int]], max_sk: int) -> list[dict]:
+    """Commit-log entries of loads; surrogate keys are numbered without gaps in load order."""
+    entries = []
+    for name, counts in zip(names, totals, strict=True):
+        max_sk += counts["new"] + counts["changed"]
+        entries.append({"source_filename": name, **counts, "max_sk": max_sk})
+    return entries
+
+
+def load_in_arrival_order(inp: Inputs, open_: DataFrame, guard: str | None, max_sk: int) -> Arrived:
+    """Apply every landed file that is valid and not stale when it arrives (by landing time,
+    then name) to the open versions, as if each were loaded on its own.
+
+    One pass over the cars handles all files. Whether a file is stale depends on whether the
+    files before it opened versions, which only that pass tells. Files nearly always do (a
+    moved rate is enough), so the pass assumes it and is repeated in the rare other case.
+    """
+    rows = inp.files.join(inp.validation.select("source_filename", "accepted"), "source_filename").select("landed_at", "source_filename", "accepted").collect()
+    files = [(r[1], r[2]) for r in sorted(rows)]
+    opened: dict[str, bool] = {}
+    while True:
+        expected = arrivals(files, guard, opened)
+        loads = accepted_loads(inp, [a.source_filename for a in expected if a.loaded])
+        versions = H.version_table(open_, loads.batches, loads.n)
+        totals = H.load_totals(versions, loads.n)
+        found = {name: t["new"] + t["changed"] > 0 for name, t in zip(loads.names, totals, strict=True)}
+        right = [a == b for a, b in zip(expected, arrivals(files, guard, found), strict=True)]
+        if all(right):
+            return Arrived(expected, loads, versions, totals)
+        sure = {a.source_filename for a in expected[: right.index(False)]}
+        opened = {name: value for name, value in found.items() if name in sure}
+
+
 def run_backfill(inp: Inputs, warehouse: Warehouse) -> int:
     """Catch up a backlog of snapshots onto the warehouse as one new load, recording the
     rejected snapshots with their reasons in the load folder."""
     dim, _ = warehouse.read()
-    dim_added, changed = backfill_tables(inp, dim, warehouse.read_open(), warehouse.summary()["max_sk"])
-    rejected = rejected_snapshots(inp)
-    return warehouse.commit(dim_added, changed, {"job": "backfill"}, {"rejected_snapshots": rejected})
+    open_, max_sk = warehouse.read_open(), warehouse.summary()["max_sk"]
+    loads = accepted_loads(inp)
+    versions = H.version_table(open_, loads.batches, loads.n)
+    changed = H.backfill(open_, loads.batches, loads.table, loads.n, max_sk, key_buckets(inp.spark), versions)
+    files = load_log(loads.names, H.load_totals(versions, loads.n), max_sk)
+    return warehouse.commit(new_cars(loads, dim), changed, {"job": "backfill", "files": files}, {"rejected_snapshots": rejected_snapshots(inp)})
 
 
 def _seeded_warehouse(spark: SparkSession, inp: Inputs, label: str, empty: bool = False) -> Warehouse:
@@ -257,7 +338,7 @@ def close_changed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _last_snapshot(inp: Inputs) -> tuple[str, object, DataFrame]:
-    last = inp.files.orderBy(F.col("source_filename").desc()).select("source_filename", "collected_at").first()
+    last = inp.landed.orderBy(F.col("source_filename").desc()).select("source_filename", "collected_at").first()
     ids = inp.snapshot_rows.where(F.col("source_filename") == last[0]).select(F.col("id").alias("car_sk"))
     return last[0], last[1], ids
 
@@ -372,13 +453,14 @@ def load_snapshot(inp: Inputs, warehouse: Warehouse, source_filename: str, load_
         "seq",
         "load_ts",
     )
-    counts = {r["kind"]: r["count"] for r in compared.groupBy("kind").count().collect()}
-    surplus = compared.where("kind = 'unchanged' and not leads").limit(1).count()
-    if counts.get("new", 0) + counts.get("changed", 0) + counts.get("removed", 0) + surplus == 0:
+    # Cars, not versions: surplus open versions of a damaged history are closed on the way.
+    seen = {r["kind"]: r for r in compared.groupBy("kind").agg(F.count_if("leads").alias("cars"), F.count_if(~F.col("leads")).alias("surplus")).collect()}
+    counts = {kind: r["cars"] for kind, r in seen.items() if r["cars"]}
+    if set(counts) <= {"unchanged"} and not any(r["surplus"] for r in seen.values()):
         return {"source_filename": source_filename, "counts": counts, "load_no": None}
-    load_no = warehouse.commit(
-        H.new_dimension_rows(first, dim), changed, {"job": "load", "source_filename": source_filename, "counts": counts}
-    )
+    totals = {kind: counts.get(kind, 0) for kind in ("new", "changed", "unchanged", "removed")}
+    info = {"job": "load", "files": load_log([source_filename], [totals], summary["max_sk"])}
+    load_no = warehouse.commit(H.new_dimension_rows(first, dim), changed, info)
     return {"source_filename": source_filename, "counts": counts, "load_no": load_no}
 
 
@@ -396,7 +478,7 @@ def empty_batch(inp: Inputs, source_filename: str, load_ts=None) -> Batch:
 
 def newest_landed(inp: Inputs) -> str:
     """The snapshot with the greatest landing time; the smaller name on a tie."""
-    row = inp.files.orderBy(F.col("landed_at").desc(), F.col("source_filename")).select("source_filename").first()
+    row = inp.landed.orderBy(F.col("landed_at").desc(), F.col("source_filename")).select("source_filename").first()
     if row is None:
         raise LoadRejected("no snapshot has landed")
     return row[0]
@@ -411,23 +493,10 @@ def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stale_snapshot_guard(spark: SparkSession, root: str) -> DataFrame:
-    """For each file in arrival order, whether it is older than what the history holds.
-
-    A loaded file always sorts at or after the guard, so the guard before a file is the
-    greatest of the history's names and the names of earlier accepted files: a running
-    maximum over arrival order (one row per file).
-    """
+    """For each file in arrival order, whether it is older than what the history holds when
+    it arrives, with the files before it loaded."""
     inp = Inputs(spark, root)
-    initial = stale_guard_name(inp.table("price_history"))
-    files = inp.files.join(inp.validation.select("source_filename", "accepted"), "source_filename")
-    w = Window.orderBy("landed_at", "source_filename")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.max(F.when(F.col("accepted"), F.col("source_filename"))).over(before)
-    guard = F.greatest(earlier, F.lit(initial)) if initial is not None else earlier
-    out = files.select("source_filename", F.row_number().over(w).cast("int").alias("arrival"), guard.alias("guard_name"))
-    return out.select(
-        "source_filename",
-        "arrival",
-        F.coalesce(F.col("source_filename") < F.col("guard_name"), F.lit(False)).alias("stale"),
-        "guard_name",
-    )
+    hist = inp.table("price_history")
+    arrived = load_in_arrival_order(inp, H.open_versions(hist), stale_guard_name(hist), 0)
+    rows = [(a.source_filename, k, a.stale, a.guard) for k, a in enumerate(arrived.files, start=1)]
+    return spark.createDataFrame(rows, "source_filename string, arrival int, stale boolean, guard_name string")

@@ -49,13 +49,13 @@ def snapshot_validation(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Cars added, removed and repriced between each file and the one before it."""
     inp = Inputs(spark, root)
-    return S.snapshot_diff(inp.snapshot_rows, S.number_files(inp.files))
+    return S.snapshot_diff(inp.snapshot_rows, S.number_files(inp.landed))
 
 
 def car_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Each car's first and last appearance, presence, returns and price changes."""
     inp = Inputs(spark, root)
-    return S.car_lifecycle(inp.snapshot_rows, S.number_files(inp.files))
+    return S.car_lifecycle(inp.snapshot_rows, S.number_files(inp.landed))
 
 
 def snapshot_name_check(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +72,7 @@ def currency_exposure(spark: SparkSession, root: str) -> DataFrame:
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """All rows of the newest landed file (greatest landing time, smaller name on a tie)."""
     inp = Inputs(spark, root)
-    newest = inp.files.orderBy(F.col("landed_at").desc(), F.col("source_filename")).select("source_filename").first()
+    newest = inp.landed.orderBy(F.col("landed_at").desc(), F.col("source_filename")).select("source_filename").first()
     if newest is None:
         raise ValueError("no snapshot has landed")
     return inp.snapshot_rows.where(F.col("source_filename") == newest[0])
