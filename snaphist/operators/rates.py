@@ -121,15 +121,16 @@ def dedupe_rates(validated: DataFrame) -> DataFrame:
     )
 
 
-def build_rate_archive(docs: DataFrame) -> DataFrame:
+def build_rate_archive(docs: DataFrame, last: bool = False) -> DataFrame:
     """The dated rate table: for each rate date (the document's own Date) the first good
-    document by ``fetched_at`` then ``doc_id``, one row per currency code of it.
+    document by ``fetched_at`` then ``doc_id``, or the ``last`` one, one row per currency code.
 
     Bad documents never replace good ones because only good ones compete. The window
     runs over documents (one per fetch), never over snapshot rows.
     """
     validated = validate_documents(parse_documents(docs)).where("good")
-    first = Window.partitionBy("doc_date").orderBy("fetched_at", "doc_id")
+    order = [F.desc(c) if last else F.asc(c) for c in ("fetched_at", "doc_id")]
+    first = Window.partitionBy("doc_date").orderBy(*order)
     winners = validated.withColumn("_rank", F.row_number().over(first)).where("_rank = 1")
     rows = winners.select(
         F.col("doc_date").alias("rate_date"), "doc_id", F.explode(last_entry_per_code(F.col("entries"))).alias("e")

@@ -4,6 +4,7 @@ type 2 price history and the car dimension; plus the per-step queries of a merge
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,11 @@ class Loads:
     n: int
     batches: DataFrame  # seq, car_sk, tracked values, load_ts
     raw: DataFrame  # seq, unconverted rows of the accepted snapshots, load_ts
-    names: list[str]
+    files: dict[str, datetime]  # names in load order, with their load times
+
+    @property
+    def names(self) -> list[str]:
+        return list(self.files)
 
 
 def accepted_loads(inp: Inputs, names: list[str] | None = None) -> Loads:
@@ -73,7 +78,7 @@ def accepted_loads(inp: Inputs, names: list[str] | None = None) -> Loads:
         "load_ts",
     )
     raw = inp.snapshot_rows.join(F.broadcast(table), "source_filename")
-    return Loads(table, len(names), batches, raw, names)
+    return Loads(table, len(names), batches, raw, {name: times[name] for name in names})
 
 
 def backfill_tables(inp: Inputs, dim: DataFrame, open_: DataFrame, max_sk: int, loads: Loads | None = None) -> tuple[DataFrame, DataFrame]:
@@ -141,15 +146,15 @@ class Arrived:
 
     def log(self, max_sk: int) -> list[dict]:
         """One entry for each loaded file, for the warehouse's commit log."""
-        return load_log(self.loads.names, self.totals, max_sk)
+        return load_log(self.loads.files, self.totals, max_sk)
 
 
-def load_log(names: list[str], totals: list[dict[str, int]], max_sk: int) -> list[dict]:
+def load_log(files: dict[str, datetime], totals: list[dict[str, int]], max_sk: int) -> list[dict]:
     """Commit-log entries of loads; surrogate keys are numbered without gaps in load order."""
     entries = []
-    for name, counts in zip(names, totals, strict=True):
+    for (name, t), counts in zip(files.items(), totals, strict=True):
         max_sk += counts["new"] + counts["changed"]
-        entries.append({"source_filename": name, **counts, "max_sk": max_sk})
+        entries.append({"source_filename": name, "load_ts": t, **counts, "max_sk": max_sk})
     return entries
 
 
@@ -185,12 +190,13 @@ def run_backfill(inp: Inputs, warehouse: Warehouse) -> int:
     loads = accepted_loads(inp)
     versions = H.version_table(open_, loads.batches, loads.n)
     changed = H.backfill(open_, loads.batches, loads.table, loads.n, max_sk, key_buckets(inp.spark), versions)
-    files = load_log(loads.names, H.load_totals(versions, loads.n), max_sk)
+    files = load_log(loads.files, H.load_totals(versions, loads.n), max_sk)
     return warehouse.commit(new_cars(loads, dim), changed, {"job": "backfill", "files": files}, {"rejected_snapshots": rejected_snapshots(inp)})
 
 
-def _seeded_warehouse(spark: SparkSession, inp: Inputs, label: str, empty: bool = False) -> Warehouse:
-    root = new_work_dir(spark, label)
+def seeded_warehouse(inp: Inputs, label: str, empty: bool = False) -> Warehouse:
+    """A new warehouse that starts from the existing history and dimension, or empty."""
+    spark, root = inp.spark, new_work_dir(inp.spark, label)
     if empty:
         return Warehouse(spark, root)
     return Warehouse(spark, root, inp.table("car_dim"), inp.table("price_history"))
@@ -199,7 +205,7 @@ def _seeded_warehouse(spark: SparkSession, inp: Inputs, label: str, empty: bool
 def history_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Apply every accepted snapshot, in name order, to the existing warehouse."""
     inp = Inputs(spark, root)
-    wh = _seeded_warehouse(spark, inp, "backfill")
+    wh = seeded_warehouse(inp, "backfill")
     run_backfill(inp, wh)
     return wh.read()[1]
 
@@ -207,7 +213,7 @@ def history_backfill(spark: SparkSession, root: str) -> DataFrame:
 def history_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the whole history from the snapshots alone, from an empty warehouse."""
     inp = Inputs(spark, root)
-    wh = _seeded_warehouse(spark, inp, "rebuild", empty=True)
+    wh = seeded_warehouse(inp, "rebuild", empty=True)
     run_backfill(inp, wh)
     return wh.read()[1]
 
@@ -459,15 +465,13 @@ def load_snapshot(inp: Inputs, warehouse: Warehouse, source_filename: str, load_
     if set(counts) <= {"unchanged"} and not any(r["surplus"] for r in seen.values()):
         return {"source_filename": source_filename, "counts": counts, "load_no": None}
     totals = {kind: counts.get(kind, 0) for kind in ("new", "changed", "unchanged", "removed")}
-    info = {"job": "load", "files": load_log([source_filename], [totals], summary["max_sk"])}
+    info = {"job": "load", "files": load_log({source_filename: batch.load_ts}, [totals], summary["max_sk"])}
     load_no = warehouse.commit(H.new_dimension_rows(first, dim), changed, info)
     return {"source_filename": source_filename, "counts": counts, "load_no": load_no}
 
 
 def empty_batch(inp: Inputs, source_filename: str, load_ts=None) -> Batch:
     """A snapshot without rows, timed by ``load_ts`` or by the time its name encodes."""
-    from datetime import datetime
-
     t = load_ts
     if t is None:
         stamp = source_filename[len("cars-"):-len(".csv")]
@@ -487,7 +491,7 @@ def newest_landed(inp: Inputs) -> str:
 def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     """Nightly load of the newest landed snapshot onto the existing warehouse."""
     inp = Inputs(spark, root)
-    wh = _seeded_warehouse(spark, inp, "nightly")
+    wh = seeded_warehouse(inp, "nightly")
     load_snapshot(inp, wh, newest_landed(inp))
     return wh.read()[1]
 
