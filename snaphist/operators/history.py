@@ -237,6 +237,23 @@ def version_runs(history: DataFrame, batches: DataFrame, n_loads: int) -> DataFr
     return marked.withColumn("grp", F.sum("_start").over(running))
 
 
+def carry_unknown(history: DataFrame, batches: DataFrame) -> DataFrame:
+    """Give cars that a snapshot shows at an unknown price (``known`` false) the values they had.
+
+    Such a car keeps the version that is open then, so its values of the load before stand
+    again; without an open version the row is left out. ``batches`` has ``seq`` 1..n, the
+    tracked columns and ``known``.
+    """
+    values = F.struct(*TRACKED)
+    rows = open_versions(history).select("car_sk", F.lit(0).alias("seq"), values.alias("v"))
+    rows = rows.unionByName(batches.select("car_sk", "seq", F.when(F.col("known"), values).alias("v")))
+    # Loads without a gap between them share the difference of number and rank.
+    run = F.col("seq") - F.dense_rank().over(Window.partitionBy("car_sk").orderBy("seq"))
+    held = Window.partitionBy("car_sk", "run").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    filled = rows.withColumn("run", run).withColumn("v", F.last("v", ignorenulls=True).over(held))
+    return filled.where("seq > 0 and v is not null").select("car_sk", "seq", "v.*")
+
+
 def version_table(history: DataFrame, batches: DataFrame, n_loads: int) -> DataFrame:
     """The versions that open versions and ``n_loads`` full snapshots give: car, first and
     last load (``start_seq`` 0: open before), what began it (``kind``) and its values ``v``.

@@ -76,6 +76,26 @@ def rejection_reason(validation: DataFrame) -> DataFrame:
     return validation.withColumn("reason", F.when(~F.col("accepted"), F.array_join(parts, ";")))
 
 
+ROW_FAULTS = ("null_field", "bad_price", "missing_rate", "duplicate_id")
+
+
+def row_faults(priced: DataFrame) -> DataFrame:
+    """Add ``row_reasons`` to converted snapshot rows: the sorted faults of each row itself. Every
+    row of a repeated id is at fault, exact copies too."""
+    repeats = F.count("*").over(Window.partitionBy("source_filename", "id")) > 1
+    missing = F.col("currency").isNotNull() & F.col("ex_rate").isNull()
+    found = (F.col("missing_required"), F.col("price_value").isNull(), missing, repeats)
+    reasons = F.array(*(F.when(cond, F.lit(name)) for name, cond in zip(ROW_FAULTS, found, strict=True)))
+    return priced.withColumn("row_reasons", F.sort_array(F.array_compact(reasons)))
+
+
+def file_faults(validation: DataFrame) -> DataFrame:
+    """The rejected files, each with the sorted faults found in any of its rows."""
+    found = (F.col("null_fields") > 0, F.col("bad_prices") > 0, F.size("missing_rate_codes") > 0, F.col("duplicate_ids") > 0)
+    reasons = F.array(*(F.when(cond, F.lit(name)) for name, cond in zip(ROW_FAULTS, found, strict=True)))
+    return validation.where(~F.col("accepted")).select("source_filename", F.sort_array(F.array_compact(reasons)).alias("file_reasons"))
+
+
 def number_files(files: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Number files 1..n in ``order`` (default: by name). One row per file, so the single
     ordered window runs over a table bounded by the number of files, not rows."""

@@ -54,6 +54,14 @@ class Inputs:
         """A copy reading ``df`` in place of the named table."""
         other = Inputs(self.spark, self.root, self.max_age_days, self.rate_day)
         other._overrides = {**self._overrides, name: df}
+        if name != "rate_documents" and "archive" in self.__dict__:
+            other.archive = self.archive
+        return other
+
+    def with_archive(self, rates: DataFrame) -> "Inputs":
+        """A copy that prices snapshots from a stored dated rate table."""
+        other = Inputs(self.spark, self.root, self.max_age_days, self.rate_day)
+        other._overrides, other.archive = self._overrides, rates.cache()
         return other
 
     @property

@@ -31,11 +31,23 @@ WHERE source_filename = (
 """
 
 
+QUARANTINED = ("source_filename", "id", "mark", "model", "engine_volume", "year_of_manufacture", "currency", "price", "collected_at")
+
+
 def quarantine(inp: Inputs, folder: str) -> None:
-    """Write the rows of every rejected snapshot, with the reason, to ``folder``."""
-    reasons = S.rejection_reason(inp.validation).where(~F.col("accepted")).select("source_filename", "reason")
-    rows = inp.snapshot_rows.join(broadcast_if_small(reasons), "source_filename")
-    rows.write.mode("errorifexists").parquet(folder)
+    """Write all rows of every rejected snapshot to ``folder``, as they landed, with the faults of
+    the file and of the row itself."""
+    rejected = broadcast_if_small(S.file_faults(inp.validation))
+    rows = inp.snapshot_rows.join(rejected.select("source_filename"), "source_filename", "left_semi")
+    faults = S.row_faults(inp.priced(rows, ("mark", "model", "engine_volume", "year_of_manufacture", "collected_at")))
+    faults.join(rejected, "source_filename").select(*QUARANTINED, "file_reasons", "row_reasons").write.mode("errorifexists").parquet(folder)
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine as written: rows of rejected snapshots and what is wrong with them."""
+    folder = new_work_dir(spark, "quarantine")
+    quarantine(Inputs(spark, root), folder)
+    return spark.read.parquet(folder)
 
 
 def snapshot_validation(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from snaphist.plans import history as P
-from snaphist.plans import repairs
+from snaphist.plans import repairs, snapshots
 from snaphist.plans.context import Inputs
 from snaphist.schemas import RATE_DOCUMENTS, SNAPSHOT_ROWS
 from snaphist.sinks.warehouse import Warehouse
@@ -118,3 +118,70 @@ def test_late_snapshots_of_the_tables(spark, small):
     after = keys(B.apply_snapshots(rows["price_history"], files))
     assert keys(r for r in changes if r["change"] == "removed") == before - after
     assert keys(r for r in changes if r["change"] == "added") == after - before
+
+
+def tables(spark, small):
+    return {t: [r.asDict() for r in spark.read.parquet(f"{small}/{t}.parquet").collect()] for t in ("car_snapshot_rows", "rate_documents", "price_history")}
+
+
+def faults_of(rows, docs):
+    """Each row's faults, in the order of ``rows``."""
+    archive = B.archive(docs)
+    ids = Counter((r["source_filename"], r["id"]) for r in rows)
+    out = []
+    for r in rows:
+        rates = archive[max(d for d in archive if d <= B.business_day(r["collected_at"].date()))]
+        found = {
+            "null_field": any(r[c] is None for c in ("mark", "model", "engine_volume", "year_of_manufacture", "currency")),
+            "bad_price": B.money(r["price"]) is None,
+            "missing_rate": r["currency"] is not None and r["currency"] not in rates,
+            "duplicate_id": ids[r["source_filename"], r["id"]] > 1,
+        }
+        out.append(tuple(sorted(k for k, v in found.items() if v)))
+    return out
+
+
+def test_quarantine_names_the_faults_of_rows_and_files(spark, small):
+    data = tables(spark, small)
+    rows, by_file = data["car_snapshot_rows"], {}
+    faults = faults_of(rows, data["rate_documents"])
+    for r, found in zip(rows, faults, strict=True):
+        by_file.setdefault(r["source_filename"], set()).update(found)
+    columns = snapshots.QUARANTINED
+    want = Counter((*(r[c] for c in columns), tuple(sorted(by_file[r["source_filename"]])), found) for r, found in zip(rows, faults, strict=True) if by_file[r["source_filename"]])
+    got = Counter((*(r[c] for c in columns), tuple(r["file_reasons"]), tuple(r["row_reasons"])) for r in snapshots.quarantine_report(spark, small).collect())
+    assert got == want and want
+
+
+def test_sound_rows_of_rejected_snapshots_are_loaded(spark, small):
+    data = tables(spark, small)
+    rows, docs = data["car_snapshot_rows"], data["rate_documents"]
+    sound, files, seen = B.archive(docs), {}, {}
+    for r, found in zip(rows, faults_of(rows, docs), strict=True):
+        rates = sound[max(d for d in sound if d <= B.business_day(r["collected_at"].date()))]
+        price = B.money(r["price"])
+        files.setdefault(r["source_filename"], (r["collected_at"], {}))[1][r["id"]] = None if found else (price, r["currency"], rates[r["currency"]], price * rates[r["currency"]])
+    history = data["price_history"]
+    for v in history:
+        if v["is_current"]:
+            seen[v["car_sk"]] = (v["price_foreign"], v["currency_code_foreign"], v["ex_rate"], v["price_rub"])
+    for name_, (t, cars) in sorted(files.items()):
+        # What a faulty row stands for: the version that is open then, if any.
+        batch = {c: v or seen.get(c) for c, v in cars.items() if v or c in seen}
+        history, seen = B.apply_snapshots(history, {name_: (t, True, batch, {})}), batch
+    assert keys(repairs.rejected_snapshot_salvage(spark, small).collect()) == keys(history)
+
+
+def test_reissued_rates_reprice_their_versions(spark, small):
+    data = tables(spark, small)
+    first = B.archive(data["rate_documents"])
+    last = B.archive([{**d, "fetched_at": datetime.max - (d["fetched_at"] - datetime.min), "doc_id": -d["doc_id"]} for d in data["rate_documents"]])
+    want = {}
+    for v in B.apply_snapshots(data["price_history"], B.priced_files(data["car_snapshot_rows"], data["rate_documents"])):
+        days = [d for d in first if d <= B.business_day(v["effective_from"].date())]
+        code = v["currency_code_foreign"]
+        old, new = (a[max(days)].get(code) if days else None for a in (first, last))
+        if old and new and old != new and v["ex_rate"] == old:
+            want[v["car_sk"], v["effective_from"]] = (old, new, v["price_foreign"] * new)
+    assert {(r["car_sk"], r["effective_from"]): (r["old_ex_rate"], r["ex_rate"], r["price_rub"]) for r in repairs.rate_correction(spark, small).collect()} == want
+    assert want
