@@ -3,7 +3,10 @@
   backfill  LANDING RATES WAREHOUSE [--seed DIR]   apply every landed snapshot
   load      LANDING RATES WAREHOUSE [--seed DIR] [--rate-day D] [--load-ts T] [--allow-empty]
                                                    load the newest landed snapshot
+  load-files LANDING FETCHED ARCHIVE WAREHOUSE [--seed DIR]
+                                                   the same, from a folder of rate XML files
   stream    LANDING RATES WAREHOUSE CHECKPOINT [--seed DIR] [--max-files N]
+  undo      WAREHOUSE AFTER [--seed DIR]           take back all loads dated later
   export    SOURCE LANDING TIME                    export the operational table
   report    WAREHOUSE OUT [--seed DIR]             write the monthly report as Parquet
   compact   WAREHOUSE [--seed DIR] [--files N]     rewrite all loads as one
@@ -17,6 +20,7 @@ from datetime import date, datetime
 
 from snaphist.plans import jobs
 from snaphist.plans.files import export_snapshot
+from snaphist.plans.repairs import undo_after
 from snaphist.session import build_session
 from snaphist.streaming.loads import run_incremental_load
 
@@ -35,6 +39,14 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--rate-day", help="price at this day's rate, e.g. 2024-02-01")
             p.add_argument("--load-ts", help="date the versions at this time, e.g. 2024-02-01T00:00:00")
             p.add_argument("--allow-empty", action="store_true", help="let a header-only snapshot close every car")
+    p = sub.add_parser("load-files")
+    for a in ("landing", "fetched", "archive", "warehouse"):
+        p.add_argument(a)
+    p.add_argument("--seed")
+    p = sub.add_parser("undo")
+    p.add_argument("warehouse")
+    p.add_argument("after", help="take back all loads dated later, e.g. 2024-02-01T00:00:00")
+    p.add_argument("--seed")
     p = sub.add_parser("stream")
     for a in ("landing", "rates", "warehouse", "checkpoint"):
         p.add_argument(a)
@@ -62,6 +74,10 @@ def main(argv: list[str] | None = None) -> None:
         load_ts = datetime.fromisoformat(args.load_ts) if args.load_ts else None
         result = jobs.nightly_load(spark, args.landing, args.rates, args.warehouse, args.seed, rate_day, load_ts, args.allow_empty)
         print(json.dumps(result, default=str))
+    elif args.job == "load-files":
+        print(json.dumps(jobs.nightly_load_from_files(spark, args.landing, args.fetched, args.archive, args.warehouse, args.seed), default=str))
+    elif args.job == "undo":
+        print(json.dumps({"load": undo_after(jobs.open_warehouse(spark, args.warehouse, args.seed), datetime.fromisoformat(args.after))}))
     elif args.job == "stream":
         wh = jobs.open_warehouse(spark, args.warehouse, args.seed)
         run_incremental_load(spark, args.landing, args.rates, wh, args.checkpoint, args.max_files)

@@ -288,16 +288,16 @@ class Batch:
 def snapshot_batch(inp: Inputs, source_filename: str | None = None, newest_by_name: bool = False, require_valid: bool = True) -> Batch:
     """One snapshot as a merge batch; by default the smallest name. Fails if the snapshot
     was rejected by validation (when ``require_valid``)."""
-    files = inp.files
+    files = inp.landed
     if source_filename is None:
         order = F.col("source_filename").desc() if newest_by_name else F.col("source_filename")
         source_filename = files.orderBy(order).select("source_filename").first()[0]
-    row = inp.validate([source_filename]).first()
-    if row is None:
+    landed = files.where(F.col("source_filename") == source_filename).select("collected_at").first()
+    if landed is None:
         raise ValueError(f"no snapshot named {source_filename!r}")
-    if require_valid and not row["accepted"]:
+    if require_valid and not inp.validate([source_filename]).first()["accepted"]:
         raise ValueError(f"snapshot {source_filename!r} was rejected by validation")
-    t = files.where(F.col("source_filename") == source_filename).select("collected_at").first()[0]
+    t = landed[0]
     one_file = inp.snapshot_rows.where(F.col("source_filename") == source_filename)
     rows = inp.priced(one_file, ("mark", "model", "engine_volume", "year_of_manufacture")).select(
         F.col("id").alias("car_sk"),
