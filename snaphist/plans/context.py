@@ -54,8 +54,8 @@ class Inputs:
         """A copy reading ``df`` in place of the named table."""
         other = Inputs(self.spark, self.root, self.max_age_days, self.rate_day)
         other._overrides = {**self._overrides, name: df}
-        if name != "rate_documents" and "archive" in self.__dict__:
-            other.archive = self.archive
+        if name != "rate_documents":  # what is known of the rates still holds
+            other.__dict__ |= {k: v for k, v in self.__dict__.items() if k in ("archive", "rates_small")}
         return other
 
     def with_archive(self, rates: DataFrame) -> "Inputs":

@@ -47,7 +47,7 @@ def run_market_days(inp: Inputs, cars: ReplaceableTable, changes: DataFrame, lan
     Each day starts from the tables and files that the day before left on disk. Refused days
     are appended to the folder ``refused`` with the reason.
     """
-    inp.archive  # rates are parsed once for all days
+    inp.rates_small  # rates are parsed once for all days
     named = changes.agg(F.max("car_id")).first()[0] or 0
     known = warehouse.read()[0].agg(F.max("car_sk")).first()[0] or 0
     versioned = warehouse.read()[1].agg(F.max("car_sk")).first()[0] or 0
