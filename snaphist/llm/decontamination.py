@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaphist.llm import words as W
@@ -148,6 +148,23 @@ def blocks(items: DataFrame, size: int) -> Iterator[tuple[pa.Array, pa.Array]]:
         yield pa.array([r[0] for r in held]), pa.array([r[1] for r in held])
 
 
+def plain_line(text: Column) -> Column:
+    """The words of ``plain_words`` with single spaces between them."""
+    apart = F.regexp_replace(F.lower(text), UNSPACED.replace("{", "{Is"), " $1 ")
+    return F.trim(F.regexp_replace(apart, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+
+
+def find_short(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Items of one or two words that a text holds as a line of its own, or as the whole text."""
+    few = lambda line: (line != "") & (F.size(F.split(line, " ")) < LEAST)
+    short = items.select("item_id", plain_line(F.col("text")).alias("line")).where(few(F.col("line")))
+    if short.isEmpty():
+        return docs.join(short, F.lit(False)).select("doc_id", "item_id", F.lit(1.0), F.lit(None).cast("long"))
+    lines = docs.select("doc_id", F.explode(F.array_append(F.split("text", "\n"), F.col("text"))).alias("line"))
+    lines = lines.where(F.length("line") > 0).select("doc_id", plain_line(F.col("line")).alias("line")).where(few(F.col("line"))).distinct()
+    return lines.join(short, "line").select("doc_id", "item_id", F.lit(1.0), F.lit(None).cast("long")).distinct()
+
+
 def find(docs: DataFrame, items: DataFrame, similar: float = SIMILAR, block: int = BLOCK) -> DataFrame:
     """doc_id, item_id, score and last_word: one row for each item found in each text.
 
@@ -155,8 +172,9 @@ def find(docs: DataFrame, items: DataFrame, similar: float = SIMILAR, block: int
     the place in the text where it ends. In scripts without spaces, such as Chinese or
     Thai, each character is a word. Every text with a score of at least ``similar``
     is found. The items are searched block by block, each in one pass over all texts. Null
-    texts and items hold nothing; fewer than three words cannot be told from ordinary
-    prose, so that many always have to be kept.
+    texts and items hold nothing. Fewer than three words cannot be told from ordinary prose, so
+    that many always have to be kept; shorter items count where they are a whole line or text,
+    and have no ``last_word``. Rows that occur several times are all searched.
     """
     kinds = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, score double, last_word long"
@@ -182,4 +200,4 @@ def find(docs: DataFrame, items: DataFrame, similar: float = SIMILAR, block: int
             return {"doc_id": batch.column(0).take(take(0)), "item_id": keys.take(take(1)), "score": [x[2] for x in found], "last_word": take(3)}
 
         out = out.union(per_batch(docs.select("doc_id", "text"), schema, search))
-    return out
+    return out.union(find_short(docs, items))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaphist.llm import words as W
-from snaphist.llm.tables import per_batch
+from snaphist.llm.tables import free_name, per_batch
 from snaphist.operators.common import materialize
 
 LENGTH = 100
@@ -138,7 +138,7 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A doc_id stands for one text: where its row occurs several times, the copies are not
     compared with each other.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind, listing = docs.schema["doc_id"].dataType.simpleString(), free_name(docs, "repeated_runs")
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
 
     def cut(batch: pa.RecordBatch) -> dict:
@@ -168,7 +168,7 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def passages(batch: pa.RecordBatch) -> dict:
         hashes, rows, starts = [], [], []
-        for k, (text, marks) in enumerate(zip(batch.column("text"), batch.column("repeated_runs"), strict=True)):
+        for k, (text, marks) in enumerate(zip(batch.column("text"), batch.column(listing), strict=True)):
             if not marks.is_valid:
                 continue
             data = np.frombuffer(text.as_py().encode(), np.uint8)
@@ -181,7 +181,7 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         join = lambda x, kind: np.concatenate(x) if x else np.zeros(0, kind)
         return {"content": join(hashes, np.uint64).view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(join(rows, np.int64))), "start": join(starts, np.int64)}
 
-    listed = found.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeated_runs"))
+    listed = found.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias(listing))
     # All columns and rows, as in ``remove``, so that Spark shuffles the texts once for both.
     single = per_batch(docs.join(listed, "doc_id", "left"), f"content long, doc_id {kind}, start int", passages)
     later = F.rank().over(Window.partitionBy("content").orderBy("doc_id", "start")) > 1
@@ -189,25 +189,30 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return found.where("again").select("doc_id", "start", "n").union(single)
 
 
-def remove(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Add ``passages_cut`` to every row: a struct of kept (the remaining bytes), n_bytes,
+def remove(docs: DataFrame, length: int = LENGTH, column: str = "passages_cut", whole_characters: bool = False) -> DataFrame:
+    """Add ``column`` to every row: a struct of kept (the remaining bytes), n_bytes,
     n_removed and n_spans.
 
-    Bytes that lie in any repeated passage go; n_spans counts the gaps. Passages are judged
-    on the texts as given, not on what is left of them. A null text counts as empty. Rows
-    that occur several times (same doc_id and text) all keep what a single one would.
+    Bytes that lie in any repeated passage go; n_spans counts the gaps. With
+    ``whole_characters`` a character that a passage's end has halved goes as a whole, so what is
+    kept is text again. Passages are judged on the texts as given, not on what is left of them.
+    A null text counts as empty, and texts may have any length. Rows that occur several times
+    (same doc_id and text) all keep what a single one would.
     """
-    marks = repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeated_runs"))
+    listing = free_name(docs, "repeated_runs")
+    marks = repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias(listing))
 
     @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         rows = []
         for text, own in zip(texts, runs, strict=True):
-            data = (text.as_py() or "").encode()
+            data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
             gone = covered(len(data), own.as_py() or [], length)
+            if whole_characters and gone.any():
+                character = np.cumsum((data & 0xC0) != 0x80) - 1
+                gone = np.bincount(character, gone)[character] > 0
             spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-            rows.append({"kept": np.frombuffer(data, np.uint8)[~gone].tobytes(), "n_bytes": len(data), "n_removed": int(gone.sum()), "n_spans": spans})
+            rows.append({"kept": data[~gone].tobytes(), "n_bytes": len(data), "n_removed": int(gone.sum()), "n_spans": spans})
         return pa.array(rows, pa.struct({"kept": pa.binary(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64()}))
 
-    joined = docs.join(marks, "doc_id", "left")
-    return joined.withColumn("passages_cut", cut("text", "repeated_runs")).drop("repeated_runs")
+    return docs.join(marks, "doc_id", "left").withColumn(column, cut("text", listing)).drop(listing)

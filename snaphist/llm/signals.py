@@ -8,6 +8,8 @@ import pyarrow as pa
 from snaphist.llm import words as W
 
 WINDOW = 5
+#: Words among which different ones are counted.
+STRETCH = 200
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 UPPER = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
 LOWER = np.isin(np.arange(256), np.arange(ord("a"), ord("z") + 1))
@@ -44,11 +46,17 @@ def repeated_words(hashes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
 
 
 def distinct_words(hashes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    """Per row, the number of different words."""
-    order = np.lexsort((hashes, rows))
-    h, r = hashes[order], rows[order]
+    """Per row, the different words in each run of STRETCH words, added up.
+
+    Any text repeats more of its words the longer it gets; within runs of one size, long and
+    short texts compare.
+    """
+    first = np.searchsorted(rows, np.arange(n + 1))
+    stretch = (np.arange(len(rows)) - first[rows]) // STRETCH
+    order = np.lexsort((hashes, stretch, rows))
+    h, s, r = hashes[order], stretch[order], rows[order]
     new = np.ones(len(h), bool)
-    new[1:] = (h[1:] != h[:-1]) | (r[1:] != r[:-1])
+    new[1:] = (h[1:] != h[:-1]) | (s[1:] != s[:-1]) | (r[1:] != r[:-1])
     return np.bincount(r[new], minlength=n)
 
 

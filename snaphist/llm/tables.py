@@ -20,6 +20,14 @@ def remainder(key: Column | str, by: int) -> Column:
     return F.crc32(key.cast("string")) % by
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores after it where ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 #: Bytes that a function gets to see at a time; it may need many times that while it works.
 PART_BYTES = 3_000_000
 

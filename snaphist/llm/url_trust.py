@@ -67,13 +67,13 @@ def flow_on(links: DataFrame, score: DataFrame, start: DataFrame) -> DataFrame:
 
 
 def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Personalised PageRank (host, score) over ``links`` from ``seeds`` (host, weight).
+    """Personalised PageRank (host, score) over ``links`` from ``seeds`` (host).
 
     ``links`` has source, target and share: the part of the source's score that the
-    target gets. The scores sum to one at most. Every host that links reach gets one.
+    target gets. Every seed has the same weight, however many there are, so that trust and
+    distrust compare. Every host that links reach gets a score.
     """
-    total = seeds.agg(F.sum("weight")).first()[0]
-    start = materialize(seeds.select("host", ((1 - DAMPING) * F.col("weight") / (total or 1)).alias("score")))
+    start = materialize(seeds.select("host", F.lit(1 - DAMPING).alias("score")))
     score, moving = start, True
     while moving:
         before = score.select("host", F.col("score").alias("before"))
@@ -105,7 +105,7 @@ def judge(pages: DataFrame, rules: dict[str, str], blocked: float = BLOCKED) ->
     of = lambda kind: F.count_if(F.col("ruling") == kind)
     counted = ruled.where("host <> ''").groupBy("host").agg(F.count("*").alias("n"), of("allow").alias("allow"), of("block").alias("block"))
     lean = F.when(2 * F.col("allow") > F.col("n"), "allow").when(2 * F.col("block") > F.col("n"), "block")
-    seeds = materialize(counted.select("host", lean.alias("ruling"), F.greatest("allow", "block").alias("weight")).where("ruling is not null"))
+    seeds = materialize(counted.select("host", lean.alias("ruling")).where("ruling is not null"))
     links = materialize(host_links(parts))
     trust = propagate(shares(links, "source", "target"), seeds.where("ruling = 'allow'"))
     distrust = propagate(shares(links, "target", "source"), seeds.where("ruling = 'block'"))

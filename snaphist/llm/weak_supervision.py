@@ -46,7 +46,7 @@ def rules() -> dict[str, Column]:
         "word_length": vote((length < 2) | (length > 15), (length > 3) & (length < 11)),
         "same_lines": vote(lines > 0.5, lines < 0.2),
         "shouting": vote(shouts > 0.2, shouts < 0.05),
-        "variety": F.when(F.col("n_words") > 2000, ABSTAIN).otherwise(vote(variety < 0.15, variety > 0.3)),
+        "variety": vote(variety < 0.15, variety > 0.3),
     }
 
 

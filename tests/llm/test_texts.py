@@ -214,3 +214,64 @@ def test_empty_tables_give_empty_results(empty):
         url_trust.judge(pages, {"com/": "allow"}),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_cuts_keep_what_was_broken_before_and_whole_characters(spark):
+    """The replacement character stood in the text before. The repeated passage goes on into the
+    first byte of é, which è shares. Two columns have the names of the operator's own."""
+    rng = random.Random(8)
+    shared = "".join(rng.choice("àâçîôû") for _ in range(60))
+    docs = [(1, f"xx {shared}è first", 70, 1, 1), (2, f"caf\ufffd au lait {shared}é end", 80, 1, 1)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, n_chars long, repeated_runs int, passages_cut int")
+    kept = corpus_pipeline.cut_repeats(spark, table, "")
+    assert kept.columns == table.columns
+    assert {(r["doc_id"], r["text"], r["n_chars"]) for r in kept.collect()} == {docs[0][:3], (2, "caf\ufffd au lait end", 17)}
+
+
+def test_variety_does_not_depend_on_length():
+    import pyarrow as pa
+
+    from snaphist.llm.signals import signals
+
+    rng = random.Random(2)
+    text = lambda n: " ".join(f"w{min(rng.randrange(3000), rng.randrange(3000))}" for _ in range(n))
+    found = signals(pa.array([text(1000), text(2001), text(40_000), "same word " * 3000]))
+    variety = found["n_distinct"] / found["n_words"]
+    assert variety[:3].max() - variety[:3].min() < 0.03 and variety[3] < 0.02
+
+
+def test_quality_features_tell_long_texts_apart():
+    import pyarrow as pa
+
+    x = quality_ranking.features(pa.array([" ".join(f"w{k % m}" for k in range(n)) for n, m in ((60, 60), (400, 60), (400, 190))]))
+    assert x[0, 0] < x[1, 0] and x[1, -1] < x[2, -1]
+
+
+def test_short_benchmark_items_count_as_whole_lines(spark):
+    table = lambda rows, key: spark.createDataFrame(list(enumerate(rows)), f"{key} long, text string")
+    docs = table(["Answer:\nForty-two!\nend of text", "forty two apples", "FORTY TWO", None, "", "Paris"], "doc_id")
+    found = decontamination.find(docs, table(["Forty two", "paris?", None, "..."], "item_id"))
+    assert {(r["doc_id"], r["item_id"], r["score"]) for r in found.collect()} == {(0, 0, 1.0), (2, 0, 1.0), (5, 1, 1.0)}
+
+
+@pytest.mark.parametrize("trusted", [1, 40])
+def test_verdict_does_not_depend_on_the_number_of_trusted_hosts(spark, trusted):
+    """A neutral host with a link from a trusted host and two to a blocked one, among other trusted hosts."""
+    pages = [(k, f"http://good{k}.com/", '<a href="//neutral.org/">' if k == 0 else "") for k in range(trusted)]
+    pages += [(100, "http://neutral.org/", '<a href="//bad.net/">'), (101, "http://other.org/", '<a href="//bad.net/"><a href="//bad.net/x">'), (102, "http://bad.net/", "")]
+    got = {r["host"]: (r["verdict"], r["distrust"]) for r in url_trust.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), {"com/": "allow", "bad.net/": "block"}).collect()}
+    assert got["neutral.org"][0] == "allow" and got["other.org"][0] == "block"
+    assert got["neutral.org"][1] == pytest.approx((1 / 3) / (1 + 1 / 3), abs=0.01)
+
+
+def test_scores_equal_plain_pagerank(spark):
+    rng = random.Random(5)
+    links = {(f"h{a}", f"h{b}"): rng.randint(1, 3) for a in range(12) for b in rng.sample(range(12), 3) if a != b}
+    out = {h: sum(n for (a, _), n in links.items() if a == h) for h in {a for a, _ in links}}
+    want = dict.fromkeys({h for pair in links for h in pair}, 0.0)
+    for _ in range(300):
+        want = {h: (0.15 if h in ("h0", "h5") else 0) + 0.85 * sum(want[a] * n / out[a] for (a, b), n in links.items() if b == h) for h in want}
+    table = spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "source string, target string, n long")
+    seeds = spark.createDataFrame([("h0",), ("h5",)], "host string")
+    got = {r["host"]: r["score"] for r in url_trust.propagate(url_trust.shares(table, "source", "target"), seeds).collect()}
+    assert got == {h: pytest.approx(s, rel=0.01) for h, s in want.items() if s}
