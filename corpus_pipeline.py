@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaphist.llm import byte_bpe, decontamination, jaccard_join, quality_ranking, repeated_passages
-from snaphist.llm.tables import read
+from snaphist.llm.tables import free_name, read
 from snaphist.session import new_work_dir
 
 
@@ -31,11 +31,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occurred before; drop documents of which no word is left.
 
-    A character that a cut has halved goes as well.
+    A character that a cut has halved goes as a whole.
     """
-    columns, cut = docs.columns, repeated_passages.remove(docs)
-    left = F.replace(F.make_valid_utf8(F.col("passages_cut.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    changed = F.col("passages_cut.n_removed") > 0
+    columns, found = docs.columns, free_name(docs, "passages_cut")
+    cut = repeated_passages.remove(docs, column=found, whole_characters=True)
+    changed, left = F.col(f"{found}.n_removed") > 0, F.col(f"{found}.kept").cast("string")
     cut = cut.withColumn("text", F.when(changed, left).otherwise(F.col("text"))).withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return cut.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(columns)
 
