@@ -225,7 +225,7 @@ def test_cuts_keep_what_was_broken_before_and_whole_characters(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string, n_chars long, repeated_runs int, passages_cut int")
     kept = corpus_pipeline.cut_repeats(spark, table, "")
     assert kept.columns == table.columns
-    assert {(r["doc_id"], r["text"], r["n_chars"]) for r in kept.collect()} == {docs[0][:3], (2, "caf\ufffd au lait end", 17)}
+    assert {(r["doc_id"], r["text"], r["n_chars"]) for r in kept.collect()} == {docs[0][:3], (2, "caf\ufffd au lait end", 16)}
 
 
 def test_variety_does_not_depend_on_length():
