@@ -10,7 +10,6 @@ from decimal import Decimal
 import pytest
 
 from snaphist.plans import history, rates, reports
-from snaphist.plans.snapshots import snapshot_validation
 from tests import bruteforce as B
 
 
@@ -59,19 +58,16 @@ def test_coverage_gaps(spark, small, docs):
     assert got == want
 
 
-def test_stale_guard_replays_arrival_order(spark, small):
-    rows = spark.read.parquet(f"{small}/car_snapshot_rows.parquet").collect()
-    files = {}
-    for r in rows:
-        files.setdefault(r["source_filename"], r["landed_at"])
-    accepted = {r["source_filename"] for r in snapshot_validation(spark, small).collect() if r["accepted"]}
-    guard = spark.read.parquet(f"{small}/price_history.parquet").agg({"source_filename": "max"}).first()[0]
+def test_stale_guard_replays_arrival_order(spark, small, docs):
+    rows = [r.asDict() for r in spark.read.parquet(f"{small}/car_snapshot_rows.parquet").collect()]
+    versions = [r.asDict() for r in spark.read.parquet(f"{small}/price_history.parquet").collect()]
+    files, landed = B.priced_files(rows, docs), {r["source_filename"]: r["landed_at"] for r in rows}
     want = {}
-    for i, name in enumerate(sorted(files, key=lambda n: (files[n], n)), start=1):
-        stale = guard is not None and name < guard
-        want[name] = (i, stale, guard)
-        if not stale and name in accepted:
-            guard = name
+    for i, name in enumerate(sorted(files, key=lambda n: (landed[n], n)), start=1):
+        guard = max(v["source_filename"] for v in versions)
+        want[name] = (i, name < guard, guard)
+        if name >= guard:
+            versions = B.apply_snapshots(versions, {name: files[name]})
     got = {r["source_filename"]: (r["arrival"], r["stale"], r["guard_name"]) for r in history.stale_snapshot_guard(spark, small).collect()}
     assert got == want
 
