@@ -28,7 +28,7 @@ STATES, ROUNDS = 8, 5
 #: 1 / KNOWN of them has its count sent to every task. Both lists are bounded by that.
 FREQUENT, KNOWN = 4096, 131_072
 ENDINGS = 1024
-#: Longer texts are trained on in parts of so many tokens.
+#: Longer texts are worked on in parts of so many tokens, side by side.
 PART = 256
 #: The token after the last word of every text.
 END = np.uint64(0)
@@ -132,10 +132,44 @@ def log_probability(model: Model, classes: np.ndarray, starts: np.ndarray, lengt
     return back
 
 
-def expected_counts(model: Model, classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Expected starts, moves and emissions of some sequences, as one flat array."""
-    _, places = steps(starts, lengths)
-    seen, scales, state = [], [], model.start
+def carried(model: Model, classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the parts of a text need to know of each other.
+
+    ``opens`` tells which parts begin a text. Returned are, for each part, how likely each
+    state is at the end of the part before, given all tokens so far, and how likely each
+    state at the part's own end makes the tokens that follow (up to a factor).
+    """
+    states = len(model.start)
+    before, later = np.zeros((len(starts), states)), np.ones((len(starts), states))
+    long = np.flatnonzero(~opens | ~np.append(opens[1:], True))
+    order, places = steps(starts[long], lengths[long])
+    # Each part as one matrix: from the state before it to the state at its end.
+    way = np.where(opens[long[order], None, None], np.eye(states), model.move)
+    for t, at in enumerate(places):
+        step = (way[: len(at)] @ model.move if t else way) * model.emit[classes[at]][:, None, :]
+        way[: len(at)] = step / step.sum((1, 2), keepdims=True)
+    passed = dict(zip(long[order], way, strict=True))
+    for k in long:
+        if not opens[k]:
+            state = (model.start if opens[k - 1] else before[k - 1]) @ passed[k - 1]
+            before[k] = state / state.sum()
+    for k in long[::-1]:
+        if not opens[k]:
+            chance = passed[k] @ later[k]
+            later[k - 1] = chance / chance.sum()
+    return before, later
+
+
+def expected_counts(model: Model, classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, opens: np.ndarray, before: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Expected starts, moves and emissions of some parts of texts, as one flat array.
+
+    The last three arguments are those and the results of ``carried``. The move into a
+    part counts with it, and only parts that begin a text count as starts.
+    """
+    order, places = steps(starts, lengths)
+    opens, before, later = opens[order], before[order], later[order]
+    seen, scales = [], []
+    state = np.where(opens[:, None], model.start, before @ model.move)
     for t, at in enumerate(places):
         state = (state[: len(at)] @ model.move if t else state) * model.emit[classes[at]]
         scales.append(state.sum(1, keepdims=True))
@@ -143,14 +177,28 @@ def expected_counts(model: Model, classes: np.ndarray, starts: np.ndarray, lengt
         seen.append(state)
     move, ahead = np.zeros_like(model.move), np.ones((0, len(model.start)))
     for t in range(len(places) - 1, -1, -1):
-        after = np.ones_like(seen[t])
+        after = later[: len(seen[t])] / (seen[t] * later[: len(seen[t])]).sum(1, keepdims=True)
         after[: len(ahead)] = ahead @ model.move.T
         move += seen[t][: len(ahead)].T @ ahead
         ahead = after * model.emit[classes[places[t]]] / scales[t]
         seen[t] = seen[t] * after
+    move += before.T @ ahead
     at, share = classes[np.concatenate(places)], np.concatenate(seen)
     emit = np.stack([np.bincount(at, share[:, k], minlength=len(model.emit)) for k in range(share.shape[1])], 1)
-    return np.concatenate([seen[0].sum(0), (move * model.move).ravel(), emit.ravel()])
+    return np.concatenate([seen[0][opens].sum(0), (move * model.move).ravel(), emit.ravel()])
+
+
+def text_counts(model: Model, classes: np.ndarray, borders: np.ndarray, part: int = PART) -> np.ndarray:
+    """Expected counts of whole texts, the k-th from ``borders[k]`` to ``borders[k + 1]``."""
+    cuts = np.unique(np.concatenate([borders, *(np.arange(a, b, part) for a, b in zip(borders[:-1], borders[1:], strict=True) if b - a > part)]))
+    starts, lengths = cuts[:-1], np.diff(cuts)
+    opens = np.isin(starts, borders)
+    before, later = carried(model, classes, starts, lengths, opens)
+    total = np.zeros(len(model.start) + model.move.size + model.emit.size)
+    for lo in range(0, len(starts), 2048):
+        some = slice(lo, lo + 2048)
+        total += expected_counts(model, classes, starts[some], lengths[some], opens[some], before[some], later[some])
+    return total
 
 
 def train(coded: DataFrame, size: int, weights: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> Model:
@@ -160,12 +208,7 @@ def train(coded: DataFrame, size: int, weights: np.ndarray, states: int = STATES
 
         def expect(batch: pa.RecordBatch, model: Model = model) -> dict:
             data, offsets = W.row_bytes(batch.column(0))
-            classes, borders = data.view(np.uint16), offsets // 2
-            total = np.zeros(states + states * states + size * states)
-            cuts = np.unique(np.concatenate([borders, *(np.arange(a, b, PART) for a, b in zip(borders[:-1], borders[1:], strict=True) if b - a > PART)]))
-            starts, lengths = cuts[:-1], np.diff(cuts)
-            for lo in range(0, len(starts), 2048):
-                total += expected_counts(model, classes, starts[lo : lo + 2048], lengths[lo : lo + 2048])
+            total = text_counts(model, data.view(np.uint16), offsets // 2)
             held = np.flatnonzero(total)
             return {"place": held, "n": total[held]}
 
@@ -183,8 +226,9 @@ def score(docs: DataFrame, training: str, states: int = STATES, rounds: int = RO
 
     Columns: doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (add-one unigram model) and score (this model), both log10 probabilities
-    of the whole text with its end. A null text is an empty one: just the end. doc_id has
-    to be unique.
+    of the whole text with its end. A null text is an empty one: just the end. Repeated rows
+    are scored each by itself, and each counts in training. Texts of any length are scored
+    and learned from as a whole.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     counted = materialize(count_words(docs.where(training).select("text")))
@@ -202,6 +246,7 @@ def score(docs: DataFrame, training: str, states: int = STATES, rounds: int = RO
         cuts = np.searchsorted(row[rare], np.arange(batch.num_rows + 1)).astype(np.int32)
         return {
             "doc_id": batch.column(0),
+            "row": batch.column(3),
             "trained": batch.column(2),
             "classes": W.packed(group.astype(np.uint16), borders),
             "n_tokens": np.diff(borders),
@@ -211,22 +256,22 @@ def score(docs: DataFrame, training: str, states: int = STATES, rounds: int = RO
             "rare": pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes[rare].view(np.int64))),
         }
 
-    schema = f"doc_id {kind}, trained boolean, classes binary, n_tokens long, n_seen long, base double, words double, rare array<long>"
-    coded = materialize(per_batch(docs.select("doc_id", "text", F.coalesce(F.expr(training), F.lit(False)).alias("trained")), schema, code))
+    schema = f"doc_id {kind}, row long, trained boolean, classes binary, n_tokens long, n_seen long, base double, words double, rare array<long>"
+    coded = materialize(per_batch(docs.select("doc_id", "text", F.coalesce(F.expr(training), F.lit(False)).alias("trained"), F.monotonically_increasing_id().alias("row")), schema, code))
     weights = np.full(classes.n, 1e-3)
     model = train(coded.where("trained"), classes.n, weights + 10**classes.size / max(classes.total, 1), states, rounds)
 
     def evaluate(batch: pa.RecordBatch) -> dict:
         data, offsets = W.row_bytes(batch.column(1))
         found = log_probability(model, data.view(np.uint16), offsets[:-1] // 2, np.diff(offsets) // 2)
-        return {"doc_id": batch.column(0), "path": found, **{n: batch.column(n) for n in ("n_tokens", "n_seen", "base", "words")}}
+        return {"doc_id": batch.column(0), "path": found, **{n: batch.column(n) for n in ("row", "n_tokens", "n_seen", "base", "words")}}
 
-    whole = per_batch(coded.select("doc_id", "classes", "n_tokens", "n_seen", "base", "words"), f"doc_id {kind}, path double, n_tokens long, n_seen long, base double, words double", evaluate)
-    rare = coded.select("doc_id", F.explode("rare").alias("word")).join(counted.select("word", "n"), "word")
-    rare = rare.groupBy("doc_id").agg(F.count("*").alias("rare_seen"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log"))
+    whole = per_batch(coded.select("doc_id", "classes", "row", "n_tokens", "n_seen", "base", "words"), f"doc_id {kind}, row long, path double, n_tokens long, n_seen long, base double, words double", evaluate)
+    rare = coded.select("row", F.explode("rare").alias("word")).join(counted.select("word", "n"), "word")
+    rare = rare.groupBy("row").agg(F.count("*").alias("rare_seen"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log"))
     norm = float(np.log10(classes.total + classes.distinct + 1))
     more = lambda name: F.coalesce(name, F.lit(0))
-    return whole.join(rare, "doc_id", "left").select(
+    return whole.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_seen") + more("rare_seen")).alias("n_known"),
