@@ -28,6 +28,29 @@ LETTERS = "".join(chr(0x4E00 + b) for b in range(256))
 REMEMBERED, LONGEST = 80_000, 64
 
 
+def letters_and_numbers() -> dict[str, tuple[str, str]]:
+    r"""What \p{L} and \p{N} stand for in tiktoken, and where the regex module differs.
+
+    The two libraries follow different versions of Unicode. Both results are the insides
+    of character sets.
+    """
+    import regex
+    import tiktoken
+
+    def ranges(found: set[str]) -> str:
+        codes = np.array(sorted(map(ord, found)), np.int64)
+        first, last = np.diff(codes, prepend=-2) > 1, np.diff(codes, append=1 << 30) > 1
+        return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(codes[first], codes[last], strict=True))
+
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    out = {}
+    for name in (r"\p{L}", r"\p{N}"):
+        single = tiktoken.Encoding("bytes", pat_str=name, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        theirs = set(single.decode(single.encode_ordinary(every)))
+        out[name] = ranges(theirs), ranges(theirs ^ set(regex.findall(name, every)))
+    return out
+
+
 def read_ranks(folder: str | None = None, name: str = RANKS) -> bytes:
     """The rank file in ``folder`` (default: the environment's TOKENIZER_DIR)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
@@ -47,9 +70,9 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
     """A serialised BPE model: piece k has id k and score -k; unknown comes last."""
     from sentencepiece import sentencepiece_model_pb2 as pb
 
-    model = pb.ModelProto()
+    model, letters = pb.ModelProto(), dict(enumerate(LETTERS))
     for rank, piece in enumerate(pieces):
-        model.pieces.add(piece=piece.decode("latin-1").translate(dict(enumerate(LETTERS))), score=-float(rank), type=pb.ModelProto.SentencePiece.NORMAL)
+        model.pieces.add(piece=piece.decode("latin-1").translate(letters), score=-float(rank), type=pb.ModelProto.SentencePiece.NORMAL)
     model.pieces.add(piece="<unk>", score=0.0, type=pb.ModelProto.SentencePiece.UNKNOWN)
     model.trainer_spec.model_type = pb.TrainerSpec.BPE
     model.trainer_spec.vocab_size = len(model.pieces)
@@ -74,6 +97,12 @@ class Codec:
         self.pieces = np.array(vocabulary(ranks), object)
         self.encoder = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(list(self.pieces)))
         self.cut = regex.compile(PATTERN).findall
+        sets, exact = letters_and_numbers(), PATTERN
+        for name, (members, _) in sets.items():
+            exact = exact.replace(name, f"[{members}]")
+        self.cut_exactly = regex.compile(exact, regex.V1).findall
+        unlike = "".join(differ for _, differ in sets.values())
+        self.disputed = regex.compile(f"[{unlike}]" if unlike else "(?!)").search
         self.letters = dict(enumerate(LETTERS))
         self.known: dict[str, bytes] = {}
 
@@ -88,6 +117,11 @@ class Codec:
         """Ids as little-endian unsigned 32-bit integers."""
         cuts, known = self.cut(text), self.known
         new = [x for x in set(cuts) if x not in known]
+        # Cuts with characters on which the libraries differ are never kept, so they are always new.
+        disputed = any(not x.isascii() and self.disputed(x) for x in new)
+        if disputed:
+            cuts = self.cut_exactly(text)
+            new = [x for x in set(cuts) if x not in known]
         if new:
             if len(known) > REMEMBERED:
                 known.clear()
@@ -96,7 +130,7 @@ class Codec:
             known.update((x, np.array(ids, "<u4").tobytes()) for x, ids in zip(new, made, strict=True))
         out = b"".join([known[x] for x in cuts])
         for x in new:
-            if len(x) > LONGEST:
+            if len(x) > LONGEST or disputed and self.disputed(x):
                 del known[x]
         return out
 
