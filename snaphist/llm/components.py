@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaphist.operators.common import materialize
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    """Give every edge (u, v) the smallest node among u and all its neighbours."""
-    return edges.withColumn("low", F.least("u", F.min("v").over(Window.partitionBy("u"))))
+    """Give every edge (u, v) the smallest node among u and all its neighbours.
+
+    The minimum is taken before the shuffle and joined back, so that Spark can split the
+    edges of a node that has very many of them.
+    """
+    lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
+    return edges.join(lowest, "u").withColumn("low", F.least("u", "low"))
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -12,11 +12,17 @@ whole block. Texts with a common block are near each other, unless what they sha
 long passage; for that, coarse histograms of the shingles give a lower bound of the
 distance. Texts that are still close form the regions in which pivots go on. Every step
 keeps all linked pairs, so the result is exact.
+
+Spark divides a region that is too large for one task: its members are dealt out, each
+task measures its share against the same pivots, and the cells are regions of their own.
+Texts made from one template may all lie equally far from each other, where pivots do not
+help. Linked sets share one of their rarest shingles, and those part such texts.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -208,6 +214,122 @@ def region_links(texts: pa.Array, size: int, similar: int) -> np.ndarray:
     return region.root
 
 
+def measure(table: pa.Table, size: int, similar: int) -> dict:
+    """Distances of a share of a region's members from the region's pivots, a row for each pair."""
+    table = table.sort_by([("pivot", "ascending"), ("node", "ascending")])
+    number, node = table["pivot"].to_numpy(), table["node"].to_numpy()
+    region = Region(shingle_sets(table["text"].combine_chunks(), size), similar)
+    pivots, members = np.flatnonzero(number >= 0), np.arange(len(node))
+    share = number < 0
+    pairs = [region.distances(k, members, region.flat, region.starts[:-1]) for k in pivots] if share.any() else []
+    distance = np.array([d[share] for d, _ in pairs]).reshape(len(pairs), -1)
+    return {
+        "node": np.tile(node[share], len(pairs)),
+        "pivot": np.repeat(number[pivots][: len(pairs)], share.sum()),
+        "centre": np.repeat(node[pivots][: len(pairs)], share.sum()),
+        "distance": distance.ravel(),
+        "nearest": np.tile(distance.min(0), len(pairs)) if pairs else distance.ravel(),
+        "linked": np.concatenate([linked[share] for _, linked in pairs]) if pairs else np.zeros(0, bool),
+    }
+
+
+def cells(members: DataFrame, texts: DataFrame, size: int, similar: int, limit: int, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Divide each region of ``members`` (node, region, n) among pivots.
+
+    Returned are links (u, v) between members and pivots, and the members of the new
+    regions, with ``whole`` where pivots did not help and the region stays as it was. A
+    member is left out once all that may link with it are known to link with one pivot,
+    and so are the pivots. Half of them are the smallest sets: a text that holds little
+    beyond a template is close to all others made from it.
+    """
+    reach = 1 - similar / 100 + 1e-9
+    chunks = members.groupBy("region").agg(F.ceil(2 * F.sum("n") / limit).alias("chunks"), F.count("*").alias("many"))
+    first = lambda *order: members.withColumn("place", F.row_number().over(Window.partitionBy("region").orderBy(*order))).where(F.col("place") <= PIVOTS // 2).drop("place")
+    chosen = first("n", "node").union(first(F.xxhash64("node", F.lit(turn)), "node")).distinct()
+    pivots = chosen.withColumn("pivot", F.row_number().over(Window.partitionBy("region").orderBy("node")) - 1)
+    everywhere = pivots.join(chunks, "region").select("region", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"), "node", "pivot")
+    dealt = members.join(chunks, "region").select("region", F.pmod(F.xxhash64("node"), "chunks").alias("chunk"), "node", F.lit(-1).alias("pivot"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        made = measure(table, size, similar)
+        return pa.table({"region": np.full(len(made["node"]), table["region"][0].as_py()), **made})
+
+    shares = dealt.union(everywhere).join(texts, "node").select("region", "chunk", "node", "pivot", "text").groupBy("region", "chunk")
+    measured = materialize(shares.applyInArrow(compare, "region long, node long, pivot int, centre long, distance double, nearest double, linked boolean"))
+
+    outside = measured.groupBy("region", "pivot").agg(F.coalesce(F.min(F.when(~F.col("linked"), F.col("distance"))), F.lit(9.0)).alias("outside"))
+    settled = (F.col("node") == F.col("centre")) | F.col("linked") & (F.col("distance") + reach < F.col("outside"))
+    inside = F.when(F.col("distance") <= F.col("nearest") + 2 * reach, F.col("pivot"))
+    open_ = measured.join(outside, ["region", "pivot"]).groupBy("region", "node").agg(
+        F.max(settled).alias("settled"), F.collect_set(inside).alias("cells"), F.min(F.struct("distance", "pivot"))["pivot"].alias("home")
+    )
+    open_ = materialize(open_.where("not settled").drop("settled"))
+    crowded = open_.select("region", F.explode("cells").alias("cell")).groupBy("region", "cell").count()
+    crowded = crowded.join(open_.select("region", F.col("home").alias("cell")).distinct(), ["region", "cell"])
+    after = crowded.groupBy("region").agg(F.sum(F.col("count") * F.col("count")).alias("pairs"), F.collect_set("cell").alias("homes"))
+    after = after.join(chunks, "region").select("region", "homes", (F.col("pairs") >= 0.7 * F.col("many") * F.col("many")).alias("whole"))
+    parted = open_.join(after, "region").withColumn("cell", F.explode(F.when(F.col("whole"), F.array(F.lit(-1))).otherwise(F.array_intersect("cells", "homes"))))
+    region = F.when(F.col("whole"), F.col("region")).otherwise(F.xxhash64("region", "cell", F.lit(turn)))
+    placed = parted.select("node", region.alias("new"), "whole", "region").join(members, ["node", "region"]).select("node", F.col("new").alias("region"), "n", "whole")
+    return measured.where("linked and node <> centre").select(F.col("node").alias("u"), F.col("centre").alias("v")), materialize(placed)
+
+
+def by_rare_shingles(members: DataFrame, texts: DataFrame, size: int, similar: int) -> DataFrame:
+    """Part each region of ``members`` into texts that rare shingles connect.
+
+    In any common order of all shingles, the first ones of two linked sets hold a common
+    shingle, when one more is looked at than may be missing in the other set. Fewer may be
+    missing from the smaller set (``few``) than from the larger one (``first``). Rare
+    shingles come first here, so few texts meet.
+    """
+
+    def spread(batch: pa.RecordBatch) -> dict:
+        found = shingle_sets(batch.column(2), size)
+        n = np.array([len(x) for x in found], np.int64)
+        row = np.repeat(np.arange(len(n)), n)
+        return {"region": batch.column(0).take(row), "node": batch.column(1).take(row), "first": (n - -(-similar * n // 100) + 1)[row], "few": (n - -(-2 * similar * n // (100 + similar)) + 1)[row], "shingle": signed(np.concatenate(found))}
+
+    rows = per_batch(members.join(texts, "node").select("region", "node", "text"), "region long, node long, first long, few long, shingle long", spread)
+    rows = materialize(rows.withColumn("member", F.xxhash64("region", "node")))
+    common = rows.groupBy("region", "shingle").agg(F.count("*").alias("many")).where("many > 1")
+    place = F.row_number().over(Window.partitionBy("member").orderBy(F.coalesce("many", F.lit(1)), "shingle"))
+    rare = rows.join(common, ["region", "shingle"], "left").withColumn("place", place).where("place <= first")
+    rare = materialize(rare.where("many > 1").select("region", "shingle", "member", (F.col("place") <= F.col("few")).alias("smaller")))
+    lowest = rare.where("smaller").groupBy("region", "shingle").agg(F.min("member").alias("low"))
+    parts = components(rare.join(lowest, ["region", "shingle"]).select(F.col("member").alias("u"), F.col("low").alias("v")))
+    return members.withColumn("member", F.xxhash64("region", "node")).join(parts.withColumnRenamed("node", "member"), "member").select("node", F.col("component").alias("region"), "n")
+
+
+def divide(members: DataFrame, docs: DataFrame, size: int, similar: int, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """Divide regions with more than ``limit`` shingles until pivots no longer help.
+
+    ``members``: node, doc_id, region and n. Returned are the members of all regions (node,
+    region and n) and the links that were found on the way.
+    """
+
+    def by_size(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        large = rows.groupBy("region").agg(F.sum("n").alias("all")).where(F.col("all") > limit).select("region")
+        return rows.join(large, "region", "left_anti"), rows.join(large, "region", "left_semi")
+
+    ready, large = by_size(members)
+    large = materialize(large)
+    if large.isEmpty():
+        return members.select("node", "region", "n"), None
+    texts = materialize(large.select("node", "doc_id").join(docs, "doc_id").select("node", "text"))
+    large, ready, links, whole, turn = large.select("node", "region", "n"), [ready.select("node", "region", "n")], [], [], 0
+    while not large.isEmpty():
+        found, placed = cells(large, texts, size, similar, limit, turn)
+        small, large = by_size(placed)
+        links.append(found)
+        ready.append(small.drop("whole"))
+        whole.append(large.where("whole").drop("whole"))
+        large, turn = materialize(large.where("not whole").drop("whole").select("node", "region", "n")), turn + 1
+    whole = materialize(reduce(DataFrame.unionByName, whole))
+    if not whole.isEmpty():
+        ready.append(by_rare_shingles(whole, texts, size, similar))
+    return materialize(reduce(DataFrame.unionByName, ready)), reduce(DataFrame.union, links)
+
+
 def tiles(members: DataFrame, limit: int) -> DataFrame:
     """Deal the members of large regions out, so that any two still meet in some tile.
 
@@ -269,8 +391,10 @@ def join(docs: DataFrame, size: int = SHINGLE, similar: int = SIMILAR, limit: in
     regions = components(near)
     members = materialize(regions.select("node", F.col("component").alias("region")).join(one_each.drop("counts"), "node"))
     texts = members.select("node", "doc_id").join(docs, "doc_id").select("node", "text")
+    members, links = divide(members, docs, size, similar, limit)
     grouped = tiles(members, limit).join(texts, "node").select("region", "a", "b", "node", "text").groupBy("region", "a", "b")
-    linked = components(grouped.applyInArrow(connect, "u long, v long"))
+    near = grouped.applyInArrow(connect, "u long, v long")
+    linked = components(near.union(links) if links else near)
 
     placed = sets.join(linked, "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("group"))
     lowest = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("low"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -54,6 +56,12 @@ def shingle_set(text, size):
 
 @pytest.mark.parametrize(("size", "similar", "limit"), [(4, 85, jaccard_join.TILE), (5, 80, 900)])
 def test_jaccard_join_finds_every_link(docs, texts, size, similar, limit):
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.join(docs, size, similar, limit).collect()}
+    assert got == linked_sets(texts, size, similar)
+
+
+def linked_sets(texts, size, similar):
+    """Set size and smallest row number in reach, for each text, from all pairs."""
     sets = [shingle_set(t, size) for t in texts]
     root = list(range(len(sets)))
     for a in range(len(sets)):
@@ -61,8 +69,25 @@ def test_jaccard_join_finds_every_link(docs, texts, size, similar, limit):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= similar * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.join(docs, size, similar, limit).collect()}
-    assert got == {k: (len(s), root[k]) for k, s in enumerate(sets)}
+    return {k: (len(s), root[k]) for k, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize(("own", "bare"), [(2, None), (12, None), (12, 0), (40, 7)])
+def test_pages_of_one_template_meet_few_others(spark, own, bare):
+    """Pages end in words of their own, but for a bare one; every fifth is a near copy of another."""
+    rng = random.Random(own)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    template, pages = [word() for _ in range(100)], []
+    for k in range(200):
+        page = [*pages[rng.randrange(k)].split(), word()] if k % 5 == 4 else template + [word() for _ in range(0 if k == bare else own)]
+        pages.append(" ".join(page))
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.join(docs, limit=3000).collect()}
+    assert got == linked_sets(pages, 4, 85)
+
+    members = docs.selectExpr("doc_id node", "doc_id", "0L region", f"{97 + own}L n")
+    placed, _ = jaccard_join.divide(members, docs, 4, 85, 3000)
+    assert jaccard_join.tiles(placed, 3000).count() <= 3 * len(pages)
 
 
 def test_repeated_passages_equal_brute_force(docs, texts):
@@ -106,6 +131,20 @@ def test_tokens_round_trip_and_match_another_encoder(docs, texts):
     assert spent == {k: (len(other.encode(t or "")), len((t or "").encode())) for k, t in enumerate(texts)}
 
 
+def test_letters_are_those_of_the_vocabulary_s_own_library():
+    """Characters of recent Unicode versions among others, also beside apostrophes."""
+    import tiktoken
+
+    ranks = byte_bpe.read_ranks()
+    codec = byte_bpe.Codec.of(ranks)
+    other = tiktoken.Encoding("ranks", pat_str=byte_bpe.PATTERN, mergeable_ranks={x: k for k, x in enumerate(byte_bpe.vocabulary(ranks))}, special_tokens={})
+    rng = random.Random(7)
+    texts = [f"ab{chr(c)}'s {chr(c)}1" for c in range(1, 0x34000, 13) if not 0xD800 <= c < 0xE000] + ["ab\u0558's", "\u088f\u088f's 5\U00011de0"]
+    texts += ["".join(rng.choice("a1 '\u0558\u088f\U00011de0é\n") for _ in range(30)) for _ in range(500)]
+    for text in texts:
+        assert codec.encode(text) == np.array(other.encode_ordinary(text), "<u4").tobytes(), ascii(text)
+
+
 def test_edited_benchmark_items_are_found(spark, docs, texts):
     rng = random.Random(9)
     items = [" ".join(f"w{rng.randrange(10_000)}" for _ in range(40)) for _ in range(3)] + [None, "", "a b"]
@@ -155,6 +194,32 @@ def test_forward_recursion_sums_all_paths():
     assert got[0] == pytest.approx(np.log10(total))
 
 
+@pytest.mark.parametrize("part", [1, 7, 256])
+def test_counts_do_not_depend_on_how_long_texts_are_cut(part):
+    rng = np.random.default_rng(3)
+    model = hidden_markov.Model.first(np.array([0.2, 0.3, 0.5]), states=3)
+    borders = np.cumsum([0, 1, 255, 256, 257, 2, 900])
+    classes = rng.integers(0, 3, borders[-1])
+    whole = hidden_markov.text_counts(model, classes, borders, part=10_000)
+    assert whole[:3].sum() == pytest.approx(6) and whole[3:12].sum() == pytest.approx(borders[-1] - 6)
+    assert hidden_markov.text_counts(model, classes, borders, part) == pytest.approx(whole)
+
+
+def test_language_model_scores_repeated_rows_alike(spark):
+    """Plain counts for the base, with words too rare to be known to every task."""
+    rng = random.Random(1)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.3)) % 10**9}" for _ in range(rng.randrange(60))) for _ in range(3000)]
+    rows = list(enumerate(texts)) + [(5, texts[5])] * 2
+    learned = Counter(w for k, t in rows if k % 3 for w in [*t.split(), None])
+    total = sum(learned.values())
+    got = hidden_markov.score(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id % 3 > 0", states=2, rounds=1).collect()
+    assert len(got) == len(rows) and len({tuple(r) for r in got}) == len(texts)
+    for r in got:
+        words = [*texts[r["doc_id"]].split(), None]
+        assert (r["n_known"], r["train_tokens"]) == (sum(w in learned for w in words), total)
+        assert r["base_score"] == pytest.approx(sum(math.log10((learned[w] + 1) / (total + len(learned) + 1)) for w in words))
+
+
 def test_language_model_covers_every_row(docs, texts):
     rows = hidden_markov.score(docs, "doc_id % 3 > 0", states=2, rounds=2).collect()
     assert {r["doc_id"]: r["n_tokens"] for r in rows} == {k: len(WORD.findall(t or "")) + 1 for k, t in enumerate(texts)}
