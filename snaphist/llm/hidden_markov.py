@@ -30,6 +30,10 @@ FREQUENT, KNOWN = 4096, 131_072
 ENDINGS = 1024
 #: Longer texts are worked on in parts of so many tokens, side by side.
 PART = 256
+#: Tokens after which products of probabilities are scaled; so many stay far from underflow.
+SCALED = 8
+#: Parts that are multiplied at a time, few enough for a processor's cache.
+BLOCK = 512
 #: The token after the last word of every text.
 END = np.uint64(0)
 
@@ -142,13 +146,20 @@ def carried(model: Model, classes: np.ndarray, starts: np.ndarray, lengths: np.n
     states = len(model.start)
     before, later = np.zeros((len(starts), states)), np.ones((len(starts), states))
     long = np.flatnonzero(~opens | ~np.append(opens[1:], True))
-    order, places = steps(starts[long], lengths[long])
     # Each part as one matrix: from the state before it to the state at its end.
-    way = np.where(opens[long[order], None, None], np.eye(states), model.move)
-    for t, at in enumerate(places):
-        step = (way[: len(at)] @ model.move if t else way) * model.emit[classes[at]][:, None, :]
-        way[: len(at)] = step / step.sum((1, 2), keepdims=True)
-    passed = dict(zip(long[order], way, strict=True))
+    passed = {}
+    for lo in range(0, len(long), BLOCK):
+        some = long[lo : lo + BLOCK]
+        order, places = steps(starts[some], lengths[some])
+        way = np.where(opens[some[order], None, None], np.eye(states), model.move)
+        for t, at in enumerate(places):
+            now = way[: len(at)]
+            if t:
+                now[:] = (now.reshape(-1, states) @ model.move).reshape(now.shape)
+            now *= model.emit[classes[at]][:, None, :]
+            if t % SCALED == 0:
+                now /= now.sum((1, 2), keepdims=True)
+        passed.update(zip(some[order], way, strict=True))
     for k in long:
         if not opens[k]:
             state = (model.start if opens[k - 1] else before[k - 1]) @ passed[k - 1]
