@@ -29,10 +29,10 @@ STATES, ROUNDS = 8, 5
 FREQUENT, KNOWN = 4096, 131_072
 ENDINGS = 1024
 #: Longer texts are worked on in parts of so many tokens, side by side.
-PART = 256
+PART = 1024
 #: Tokens after which products of probabilities are scaled; so many stay far from underflow.
 SCALED = 8
-#: Parts that are multiplied at a time, few enough for a processor's cache.
+#: Parts that are worked on side by side, few enough for a processor's cache.
 BLOCK = 512
 #: The token after the last word of every text.
 END = np.uint64(0)
@@ -182,17 +182,22 @@ def expected_counts(model: Model, classes: np.ndarray, starts: np.ndarray, lengt
     seen, scales = [], []
     state = np.where(opens[:, None], model.start, before @ model.move)
     for t, at in enumerate(places):
-        state = (state[: len(at)] @ model.move if t else state) * model.emit[classes[at]]
-        scales.append(state.sum(1, keepdims=True))
-        state = state / scales[-1]
+        state = state[: len(at)] @ model.move if t else state
+        state *= model.emit.take(classes[at], 0)
+        scales.append(state.sum(1, keepdims=True) if t % SCALED == 0 else None)
+        if scales[t] is not None:
+            state /= scales[t]
         seen.append(state)
     move, ahead = np.zeros_like(model.move), np.ones((0, len(model.start)))
     for t in range(len(places) - 1, -1, -1):
-        after = later[: len(seen[t])] / (seen[t] * later[: len(seen[t])]).sum(1, keepdims=True)
-        after[: len(ahead)] = ahead @ model.move.T
-        move += seen[t][: len(ahead)].T @ ahead
-        ahead = after * model.emit[classes[places[t]]] / scales[t]
-        seen[t] = seen[t] * after
+        going = len(ahead)
+        move += seen[t][:going].T @ ahead
+        ends = later[going : len(seen[t])]
+        ahead = np.concatenate([ahead @ model.move.T, ends / (seen[t][going:] * ends).sum(1, keepdims=True)])
+        seen[t] *= ahead
+        ahead *= model.emit.take(classes[places[t]], 0)
+        if scales[t] is not None:
+            ahead /= scales[t]
     move += before.T @ ahead
     at, share = classes[np.concatenate(places)], np.concatenate(seen)
     emit = np.stack([np.bincount(at, share[:, k], minlength=len(model.emit)) for k in range(share.shape[1])], 1)
@@ -206,8 +211,8 @@ def text_counts(model: Model, classes: np.ndarray, borders: np.ndarray, part: in
     opens = np.isin(starts, borders)
     before, later = carried(model, classes, starts, lengths, opens)
     total = np.zeros(len(model.start) + model.move.size + model.emit.size)
-    for lo in range(0, len(starts), 2048):
-        some = slice(lo, lo + 2048)
+    for lo in range(0, len(starts), BLOCK):
+        some = slice(lo, lo + BLOCK)
         total += expected_counts(model, classes, starts[some], lengths[some], opens[some], before[some], later[some])
     return total
 
