@@ -23,6 +23,8 @@ DIMENSIONS = 2048
 CENTROIDS = 4
 #: Different texts of one language that are clustered at most.
 MAX_TEXTS = 1000
+#: Shares of a language's texts among which the sample is picked first.
+SHARES = 64
 #: A training text's cosine is above this quantile's value for all but a few texts.
 REJECTED_SHARE = 0.005
 UNKNOWN = "und"
@@ -101,11 +103,17 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def sample(docs: DataFrame, size: int = MAX_TEXTS) -> DataFrame:
-    """(lang, text) of at most ``size`` different texts of each language, picked by a hash."""
+    """(lang, text) of at most ``size`` different texts of each language, picked by a hash.
+
+    The smallest hashes are picked among a share of a language's texts first, so that no task
+    gets all texts of a common language.
+    """
     docs = docs.select("lang", "text", F.xxhash64("text").alias("place"))
-    order = Window.partitionBy("lang").orderBy("place")
-    picked = docs.select("lang", "place").distinct().withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= size)
-    return docs.join(F.broadcast(picked.drop("nth")), ["lang", "place"]).dropDuplicates(["lang", "place"]).select("lang", "text")
+    picked = docs.select("lang", "place", F.pmod("place", F.lit(SHARES)).alias("share")).distinct()
+    for key in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*key).orderBy("place")
+        picked = picked.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= size)
+    return docs.join(F.broadcast(picked.select("lang", "place")), ["lang", "place"]).dropDuplicates(["lang", "place"]).select("lang", "text")
 
 
 def learn(docs: DataFrame) -> Languages:
