@@ -5,6 +5,9 @@ Streaming jobs keep their state (a table plus bookkeeping) here. A version's tab
 are written to a fresh folder and then published by one appended log row carrying the
 batch id, so a replayed micro-batch can see that it was already applied and a crash
 between the writes leaves the previous version in force.
+
+Tables that only grow can be named in ``grows``: a version then holds just the rows that
+it added, and reading puts those of all versions together.
 """
 
 from __future__ import annotations
@@ -29,10 +32,11 @@ _LOG = T.StructType(
 
 
 class StateStore:
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType], grows: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
+        self.grows = grows
 
     def _latest(self):
         log = read_log(self.spark, _LOG, f"{self.root}/_log")
@@ -46,9 +50,11 @@ class StateStore:
         latest = self._latest()
         if latest is None:
             return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(f"{latest['path']}/{name}")
+        versions = read_log(self.spark, _LOG, f"{self.root}/_log").collect() if name in self.grows else [latest]
+        return self.spark.read.schema(self.schemas[name]).parquet(*(f"{v['path']}/{name}" for v in versions))
 
     def commit(self, tables: dict[str, DataFrame], batch_id: int) -> None:
+        """Publish the tables as the next version; of one that grows, give only the new rows."""
         latest = self._latest()
         version = (latest["version"] if latest else 0) + 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"

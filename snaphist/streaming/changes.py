@@ -27,6 +27,7 @@ def change_state(spark: SparkSession, root: str) -> StateStore:
         spark,
         root,
         {"cars": CAR_LISTINGS, "pending": LISTING_CHANGES, "applied": _APPLIED, "ceiling": _CEILING},
+        grows=("applied",),
     )
 
 
@@ -73,7 +74,7 @@ def apply_batch(state: StateStore, changes: DataFrame, batch_id: int, flush: boo
         {
             "cars": new_cars,
             "pending": waiting,
-            "applied": applied.unionByName(ready.select("change_id")),
+            "applied": ready.select("change_id"),
             "ceiling": spark.createDataFrame([(base + int(issued),)], _CEILING),
         },
         batch_id,
