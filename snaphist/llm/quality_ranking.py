@@ -2,8 +2,9 @@
 
 Each preference pair holds a text labelled good and one labelled bad. The model says
 that the first wins with probability sigmoid(s(good) - s(bad)), where s is linear in the
-texts' features, so the logistic loss needs only feature differences. The score at the
-quantile that the labels give (their share of bad texts) becomes the threshold.
+texts' features, so the logistic loss needs only feature differences. Every labelled text
+stands in at least one pair. The score at the quantile that the labels give (their share of
+bad texts) becomes the threshold.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaphist.llm.signals import signals
 from snaphist.llm.tables import parts, per_batch
+from snaphist.operators.common import broadcast_if_small, materialize
+from snaphist.operators.history import assign_surrogate_keys
 
-#: Labelled texts that are used at most, and preference pairs drawn from them.
-MAX_LABELLED, MAX_PAIRS = 20_000, 100_000
 THRESHOLD = 0.7
 #: Columns of ``features``.
 WIDTH = 10
@@ -49,61 +52,77 @@ def features(texts) -> np.ndarray:
 
 @dataclass
 class Ranking:
-    """Weights over standardised features, and the raw score at the threshold."""
+    """Weights of the features, and the raw score at the threshold."""
 
-    mean: np.ndarray
-    scale: np.ndarray
     weights: np.ndarray
     cut: float
 
-    def raw(self, x: np.ndarray) -> np.ndarray:
-        return ((x - self.mean) / self.scale) @ self.weights
-
     def score(self, x: np.ndarray) -> np.ndarray:
         """0 to 1, and THRESHOLD exactly at the cut."""
-        z = self.raw(x) - self.cut + np.log(THRESHOLD / (1 - THRESHOLD))
+        z = x @ self.weights - self.cut + np.log(THRESHOLD / (1 - THRESHOLD))
         return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
 
-def fit(x: np.ndarray, good: np.ndarray, rounds: int = 500, penalty: float = 1e-3, seed: int = 7) -> Ranking:
-    """Learn from feature rows and their labels.
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``good`` and features ``x`` of every labelled text.
+
+    ``labels`` has doc_id and quality; rows where either is null are not used. Features are
+    taken before the join, so that no text is shuffled.
+    """
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, x array<double>"
+    found = per_batch(docs.select("doc_id", "text"), schema, lambda b: {"doc_id": b.column(0), "x": list(features(b.column(1)))})
+    return found.join(labels.select("doc_id", (F.col("quality") == 1).alias("good")).dropna(), "doc_id")
+
+
+def preference_pairs(rows: DataFrame, n_good: int, n_bad: int) -> DataFrame:
+    """``won``, the features of a good text less those of a bad one, for as many pairs as the
+    commoner label has texts. Those of the rarer label take turns."""
+    turns = min(n_good, n_bad)
+    numbered = materialize(assign_surrogate_keys(rows, "good", ["doc_id"], -1, max_orders=2))  # bad ones first
+    turn = (F.col("sk") - F.when(F.col("good"), n_bad).otherwise(0)) % turns
+    good, bad = (numbered.where(F.col("good") == kind).select(turn.alias("turn"), F.col("x").alias(name)) for kind, name in ((True, "g"), (False, "b")))
+    # Few texts with many turns each would gather in few tasks of a shuffled join.
+    good, bad = (good, broadcast_if_small(bad, 100_000)) if n_bad <= n_good else (broadcast_if_small(good, 100_000), bad)
+    return good.join(bad, "turn").select(F.zip_with("g", "b", lambda g, b: g - b).alias("won"))
+
+
+def between(scores: DataFrame, n: int, total: int) -> float:
+    """The middle between the n-th and the next of ``total`` values of ``score``, in ascending order.
+
+    Approximate quantiles enclose the two, so that few distinct values reach the driver.
+    """
+    around = [max(n / total - 0.001, 0.0), min(n / total + 0.001, 1.0)]
+    low, high = scores.agg(F.percentile_approx("score", around, 10_000)).first()[0]
+    n -= scores.where(F.col("score") < low).count()
+    near = scores.where(F.col("score").between(low, high)).groupBy("score").count().orderBy("score").toPandas()
+    up_to = near["count"].cumsum().to_numpy()
+    return float(near["score"].to_numpy()[np.searchsorted(up_to, [n, n + 1])].mean())
+
+
+def learn(docs: DataFrame, labels: DataFrame, penalty: float = 1e-3) -> Ranking:
+    """Fit on all labelled texts of ``docs``; see ``labelled_features``.
 
     With labels of one kind only there are no pairs: every text then gets the same
     score, above the threshold if that kind is good or if there are no labels at all.
     """
-    width = x.shape[1]
-    if not good.any() or good.all():
-        cut = 1.0 if len(good) and not good.any() else -1.0
-        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), cut)
-    mean, scale = x.mean(0), x.std(0) + 1e-6
-    z, rng = (x - mean) / scale, np.random.default_rng(seed)
-    wins, losses = rng.choice(np.flatnonzero(good), MAX_PAIRS), rng.choice(np.flatnonzero(~good), MAX_PAIRS)
-    difference = z[wins] - z[losses]
-    w, speed = np.zeros(width), np.zeros(width)
-    for _ in range(rounds):
-        miss = 1 / (1 + np.exp(np.clip(difference @ w, -500, 500)))
-        speed = 0.9 * speed + (difference * miss[:, None]).mean(0) - penalty * w
-        w = w + 0.3 * speed
-    scores = np.sort(z @ w)
-    bad = int((~good).sum())
-    return Ranking(mean, scale, w, float(scores[bad - 1] + scores[bad]) / 2)
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of at most ``limit`` labelled texts, chosen by a hash of the key.
-
-    ``labels`` has doc_id and quality; rows where either is null are not used.
-    """
-    picked = labels.select("doc_id", "quality").dropna().orderBy(F.xxhash64("doc_id"), "quality").limit(limit)
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("quality", "text")
-    schema = "quality int, x array<double>"
-    found = per_batch(rows, schema, lambda b: {"quality": b.column(0), "x": list(features(b.column(1)))}).toPandas()
-    return np.array(found["x"].tolist(), float).reshape(len(found), WIDTH), found["quality"].to_numpy() == 1
+    rows = materialize(labelled_features(docs, labels))
+    count = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
+    n_good, n_bad = count.get(True, 0), count.get(False, 0)
+    if not n_good or not n_bad:
+        return Ranking(np.zeros(WIDTH), 1.0 if n_bad else -1.0)
+    # Each pair in both orders: the good text wins the one and loses the other.
+    order = F.explode(F.array(F.lit(1.0), F.lit(-1.0))).alias("sign")
+    signed = preference_pairs(rows, n_good, n_bad).select("won", order)
+    games = signed.select((F.col("sign") > 0).cast("double").alias("label"), array_to_vector(F.transform("won", lambda d: d * F.col("sign"))).alias("features"))
+    model = LogisticRegression(fitIntercept=False, regParam=penalty, maxIter=200, tol=1e-9).fit(games)
+    weights = model.coefficients.toArray()
 
+    @F.arrow_udf("double")
+    def raw(x: pa.Array) -> pa.Array:
+        return pa.array(x.flatten().to_numpy().reshape(-1, WIDTH) @ weights)
 
-def learn(docs: DataFrame, labels: DataFrame) -> Ranking:
-    """Fit on the labelled texts of ``docs``; see ``labelled_sample`` and ``fit``."""
-    return fit(*labelled_sample(docs, labels))
+    scores = materialize(rows.select(raw("x").alias("score")))
+    return Ranking(weights, between(scores, n_bad, n_good + n_bad))
 
 
 def scorer(ranking: Ranking) -> Callable[[Column | str], Column]:
