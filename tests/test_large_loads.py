@@ -53,3 +53,11 @@ def test_prices_with_white_space_of_any_kind(spark):
     texts = ["12", "12.5\n", " 12.50", "12 ", "1 2", "", "-", None]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(lenient_money(F.col("t"))).collect()
     assert [None if r[0] is None else float(r[0]) for r in got] == [12, 12.5, 12.5, 12, None, None, None, None]
+
+
+def test_snapshots_are_sorted_out_where_they_lie(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(W, "new_work_dir", lambda *_: str(tmp_path / "staged"))
+    rows = cars(spark, ("x", "y")).repartition(4)
+    assert W.write_snapshot_folders(rows, str(tmp_path / "out"), "name") == ["x", "y"]
+    assert len(list((tmp_path / "staged").glob("name=x/*.parquet"))) > 1  # a shuffle would have put them together
+    assert spark.read.option("header", True).csv(str(tmp_path / "out" / "x")).count() == 8
