@@ -61,3 +61,29 @@ def test_snapshots_are_sorted_out_where_they_lie(spark, tmp_path, monkeypatch):
     assert W.write_snapshot_folders(rows, str(tmp_path / "out"), "name") == ["x", "y"]
     assert len(list((tmp_path / "staged").glob("name=x/*.parquet"))) > 1  # a shuffle would have put them together
     assert spark.read.option("header", True).csv(str(tmp_path / "out" / "x")).count() == 8
+
+
+@pytest.mark.parametrize("job", ["load", "validate"])
+def test_landed_text_is_parsed_once(spark, small, tmp_path, monkeypatch, job):
+    read = []
+
+    class Seen(L.Inputs):
+        def with_table(self, name, df):
+            read.append((name, plan(df)))
+            return super().with_table(name, df)
+
+    monkeypatch.setattr(L, "Inputs", Seen)
+    W.write_snapshot(cars(spark, ("x",)), str(tmp_path / "landing"), "cars-2024-01-30 00:00:00.000000.csv")
+    rates, at = table_path(small, "rate_documents"), [str(tmp_path / k) for k in ("landing", "a", "b", "c")]
+    if job == "load":
+        L.run_incremental_load(spark, at[0], rates, history.Warehouse(spark, at[1]), at[2])
+    else:
+        L.run_snapshot_validation(spark, at[0], rates, *at[1:])
+    plans = [text for name, text in read if name == "car_snapshot_rows"]
+    assert plans and all("FileScan parquet" in text and "FileScan csv" not in text for text in plans)
+
+
+def test_snapshot_names_from_paths(spark):
+    paths = ["file:/in/cars-1%203:00+a.csv", "file:/in/cars-1%203:00.csv/part-0-c000.csv"]
+    got = spark.createDataFrame([(p,) for p in paths], "p string").select(snapshot_name(F.col("p"))).collect()
+    assert [r[0] for r in got] == ["cars-1 3:00+a.csv", "cars-1 3:00.csv"]
