@@ -87,3 +87,7 @@ def test_snapshot_names_from_paths(spark):
     paths = ["file:/in/cars-1%203:00+a.csv", "file:/in/cars-1%203:00.csv/part-0-c000.csv"]
     got = spark.createDataFrame([(p,) for p in paths], "p string").select(snapshot_name(F.col("p"))).collect()
     assert [r[0] for r in got] == ["cars-1 3:00+a.csv", "cars-1 3:00.csv"]
+
+
+def test_keys_are_numbered_by_file_number(spark, small):
+    assert "row_number() windowspecdefinition(seq" in plan(history.surrogate_keys(spark, small))
