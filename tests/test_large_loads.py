@@ -91,3 +91,7 @@ def test_snapshot_names_from_paths(spark):
 
 def test_keys_are_numbered_by_file_number(spark, small):
     assert "row_number() windowspecdefinition(seq" in plan(history.surrogate_keys(spark, small))
+
+
+def test_repairs_are_kept_in_columns(spark, small):
+    assert "ExistingRDD" not in plan(repairs.late_snapshot_repair(spark, small))
