@@ -215,4 +215,7 @@ def remove(docs: DataFrame, length: int = LENGTH, column: str = "passages_cut",
             rows.append({"kept": data[~gone].tobytes(), "n_bytes": len(data), "n_removed": int(gone.sum()), "n_spans": spans})
         return pa.array(rows, pa.struct({"kept": pa.binary(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64()}))
 
-    return docs.join(marks, "doc_id", "left").withColumn(column, cut("text", listing)).drop(listing)
+    # Spark may compute a deterministic function anew in every filter on its result, each time in
+    # a Python process of its own.
+    once = cut.asNondeterministic()
+    return docs.join(marks, "doc_id", "left").withColumn(column, once("text", listing)).drop(listing)

@@ -51,11 +51,13 @@ def per_batch(df: DataFrame, schema: str, fn: Callable[[pa.RecordBatch], dict])
     arrow = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in parts(whole)):
-            made = fn(batch)
-            table = pa.table([pa.array(made[f.name], f.type) if not isinstance(made[f.name], pa.Array | pa.ChunkedArray) else made[f.name].cast(f.type) for f in arrow], schema=arrow)
-            yield from table.to_batches(max_chunksize=50_000)
-            del made, table
-            pa.default_memory_pool().release_unused()
+        for whole in batches:
+            for batch in parts(whole):
+                made = fn(batch)
+                table = pa.table([pa.array(made[f.name], f.type) if not isinstance(made[f.name], pa.Array | pa.ChunkedArray) else made[f.name].cast(f.type) for f in arrow], schema=arrow)
+                yield from table.to_batches(max_chunksize=50_000)
+                del made, table, batch
+                pa.default_memory_pool().release_unused()
+            del whole  # before the next one is read
 
     return df.mapInArrow(run, schema)

@@ -118,6 +118,12 @@ def test_corpus_keeps_one_of_repeated_rows(spark):
     assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(1, text), (2, "another text")]
 
 
+def test_passages_are_cut_once_however_often_the_result_is_used(spark):
+    docs = spark.createDataFrame([(k, f"text {k}", 6) for k in range(3)], "doc_id long, text string, n_chars int")
+    plan = corpus_pipeline.cut_repeats(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_tokens_round_trip_and_match_another_encoder(docs, texts):
     ranks = byte_bpe.read_ranks()
     other = token_attribution.Encoder.of(ranks)
