@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +40,17 @@ def test_faults_are_counted_by_file_where_rows_lie(spark):
     assert not [line for line in plan(found).splitlines() if "ObjectHashAggregate" in line and " id#" in line]
 
 
+def test_rates_are_looked_up_by_file_and_currency(spark):
+    """Made-up rows: one file has a currency without a rate, one a row without a currency."""
+    rows = [("a", 1, "USD", "1"), ("a", 2, "USD", "x"), ("a", 3, "XXX", "1"), ("b", 1, "USD", "1"), ("b", 2, None, "1")]
+    parsed = spark.createDataFrame(rows, "source_filename string, id long, currency string, price string").select("*", lenient_money(F.col("price")).alias("price_value"), F.col("currency").isNull().alias("missing_required"))
+    files = F.broadcast(spark.createDataFrame([(name, date(2024, 1, 30)) for name in "ab"], "source_filename string, rate_date date"))
+    rates = F.broadcast(spark.createDataFrame([(date(2024, 1, 30), "USD", 90)], "rate_date date, currency string, ex_rate int"))
+    found = S.validate_snapshots(parsed, files, parsed, rates)
+    got = {r["source_filename"]: (r["rows"], r["null_fields"], r["bad_prices"], r["duplicate_ids"], r["missing_rate_codes"], r["accepted"]) for r in found.collect()}
+    assert got == {"a": (3, 0, 1, 0, ["XXX"], False), "b": (2, 1, 0, 0, [], False)}
+
+
 def test_versions_are_kept_in_columns(spark):
     """Made-up loads: a car stays, leaves for a load, returns and is repriced."""
     rows = [(1, 7, 10), (2, 7, 10), (4, 7, 10), (5, 7, 11), (3, 8, 5)]
