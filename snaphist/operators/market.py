@@ -47,10 +47,13 @@ def move_attribution(history: DataFrame, dim: DataFrame) -> DataFrame:
     moves = history.select("*", *(v.alias(f"old_{c}") for c, v in was.items())).where("old_sk is not null")
     total = (F.col("price_rub") - F.col("old_price_rub")).cast(MOVE)
     rate = (F.col("old_price_foreign") * (F.col("ex_rate") - F.col("old_ex_rate"))).cast(MOVE)
-    same, none = F.col("currency_code_foreign").eqNullSafe(F.col("old_currency_code_foreign")), F.lit(0).cast(MOVE)
-    parts = {"rub_move": total, "rate_move": F.when(same, rate).otherwise(none), "price_move": F.when(same, (total - rate).cast(MOVE)).otherwise(none), "currency_move": F.when(same, none).otherwise(total)}
+    same = F.col("currency_code_foreign").eqNullSafe(F.col("old_currency_code_foreign"))
+    # Long decimals are slow, so only what the other parts follow from is summed by row.
+    parts = {"same": F.when(same, total), "rate": F.when(same, rate), "other": F.when(~same, total)}
     found = moves.select("car_sk", month_start(F.col("effective_from")).alias("month"), *(v.alias(k) for k, v in parts.items())).join(dim.select("car_sk", "mark"), "car_sk")
-    return found.groupBy("mark", "month").agg(F.count("*").alias("moves"), *(F.sum(k).cast(MOVE).alias(k) for k in parts))
+    sums = found.groupBy("mark", "month").agg(F.count("*").alias("moves"), *(F.coalesce(F.sum(k), F.lit(0)).cast("decimal(37,12)").alias(k) for k in parts))
+    columns = {"rub_move": F.col("same") + F.col("other"), "rate_move": F.col("rate"), "price_move": F.col("same") - F.col("rate"), "currency_move": F.col("other")}
+    return sums.select("mark", "month", "moves", *(v.cast(MOVE).alias(k) for k, v in columns.items()))
 
 
 def time_on_market(history: DataFrame, dim: DataFrame) -> DataFrame:

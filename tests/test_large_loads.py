@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from snaphist.functions.numbers import lenient_money
 from snaphist.operators import history as H
 from snaphist.operators import snapshots as S
-from snaphist.plans import history, repairs
+from snaphist.plans import context, history, repairs
 from snaphist.schemas import PRICE_HISTORY
 from snaphist.sinks import files as W
 from snaphist.sources.files import snapshot_name
@@ -60,6 +61,26 @@ def test_versions_are_kept_in_columns(spark):
     assert "FileScan parquet" in plan(found)
 
 
+def test_only_odd_rouble_prices_are_carried_along(spark):
+    """Made-up versions: the rouble price of car 2 is not its price times the rate."""
+    at, ten, rate = datetime(2024, 1, 1), Decimal(10), Decimal(90)
+    held = [(car, car, ten, "USD", Decimal(rub), rate, at, None, True, "f0", at) for car, rub in ((1, 900), (2, 901))]
+    batches = spark.createDataFrame([(1, 1), (1, 2)], "seq int, car_sk long").selectExpr("*", "cast(10 as decimal(14,2)) price_foreign", "'USD' currency_code_foreign", "cast(90 as decimal(15,10)) ex_rate")
+    history_ = spark.createDataFrame(held, PRICE_HISTORY)
+    runs = H.version_runs(history_, batches, 1)
+    assert {(r["car_sk"], r["seq"]): (r["kind"], r["price_rub"]) for r in runs.collect()} == {(1, 0): (None, 900), (1, 1): ("unchanged", 900), (2, 0): (None, 901), (2, 1): ("changed", 900)}
+    odd = batches.withColumn("price_rub", F.lit(901).cast("decimal(30,12)"))
+    versions = H.version_table(history_, odd, 1).select("car_sk", "start_seq", "v.price_rub").collect()
+    assert sorted(map(tuple, versions)) == [(1, 0, 900), (1, 1, 901), (2, 0, 901)]
+
+
+def test_files_are_listed_once(spark, small, monkeypatch):
+    listed, list_files = [], context.R.snapshot_files
+    monkeypatch.setattr(context.R, "snapshot_files", lambda rows: listed.append(1) or list_files(rows))
+    inp = context.Inputs(spark, small)
+    assert inp.landed.count() == inp.files.count() and len(listed) == 1
+
+
 def test_prices_with_white_space_of_any_kind(spark):
     texts = ["12", "12.5\n", " 12.50", "12 ", "1 2", "", "-", None]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(lenient_money(F.col("t"))).collect()
