@@ -95,6 +95,12 @@ def test_snapshots_are_sorted_out_where_they_lie(spark, tmp_path, monkeypatch):
     assert spark.read.option("header", True).csv(str(tmp_path / "out" / "x")).count() == 8
 
 
+def test_sorted_out_snapshots_take_little_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(W, "new_work_dir", lambda *_: str(tmp_path / "staged"))
+    W.write_snapshot_folders(cars(spark, ("x",)), str(tmp_path / "out"), "name")
+    assert all(".zstd." in file.name for file in (tmp_path / "staged").glob("name=x/*.parquet"))
+
+
 @pytest.mark.parametrize("job", ["load", "validate"])
 def test_landed_text_is_parsed_once(spark, small, tmp_path, monkeypatch, job):
     read = []
